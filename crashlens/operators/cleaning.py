@@ -76,16 +76,26 @@ def clean_accidents(raw: DataFrame,
 
     Codes become integers, five of them are defaulted, coordinates become
     doubles, and the time and date give hour, minute, time slot, day of week
-    and weekend flag. `hrmn`, `dep`, `com` and `adr` stay as text.
+    and weekend flag. `hrmn`, `dep`, `com` and `adr` stay as text. The
+    result is two projections (typing, then deriving), which Catalyst
+    collapses into one.
     """
     rules = ACCIDENT_DEFAULTS if defaults is None else defaults
-    typed = clean_code_columns(raw, ACCIDENT_INT_COLUMNS)
-    typed = clean_coordinates(typed)
-    typed = derive_time_of_day(typed)
-    typed = derive_time_slot(typed)
-    typed = derive_calendar(typed)
-    typed = impute_codes(typed, rules)
-    return typed.select(*[F.col(f"`{c}`") for c in CLEAN_ACCIDENT_COLUMNS])
+    text = {c: F.col(f"`{c}`") for c in RAW_COLUMNS["caracteristiques"]}
+    typed = dict(text)
+    typed.update({c: lenient_int(text[c]) for c in ACCIDENT_INT_COLUMNS})
+    typed.update({c: decimal_comma_double(text[c]) for c in ("lat", "long")})
+    typed["heure"] = hour_of(text["hrmn"])
+    typed["minute"] = minute_of(text["hrmn"])
+    stage = raw.select(*[v.alias(k) for k, v in typed.items()])
+    col = {c: F.col(f"`{c}`") for c in typed}
+    day = F.dayofweek(calendar_date(col["an"], col["mois"], col["jour"]))
+    out = dict(col)
+    out.update({c: impute(col[c], s, d) for c, (s, d) in rules.items()})
+    out["tranche_horaire"] = time_slot(col["heure"])
+    out["jour_semaine"] = day
+    out["weekend"] = F.when(day.isin(1, 7), F.lit(1)).otherwise(F.lit(0))
+    return stage.select(*[out[c].alias(c) for c in CLEAN_ACCIDENT_COLUMNS])
 
 
 def clean_locations(raw: DataFrame,
@@ -96,6 +106,9 @@ def clean_locations(raw: DataFrame,
     widths) stay as text. Repeated rows and rows of unknown accidents stay.
     """
     rules = LOCATION_DEFAULTS if defaults is None else defaults
-    typed = clean_code_columns(raw, LOCATION_INT_COLUMNS)
-    typed = impute_codes(typed, rules)
-    return typed.select(*[F.col(f"`{c}`") for c in RAW_COLUMNS["lieux"]])
+    out = {c: F.col(f"`{c}`") for c in RAW_COLUMNS["lieux"]}
+    for c in LOCATION_INT_COLUMNS:
+        out[c] = lenient_int(out[c])
+    for c, (s, d) in rules.items():
+        out[c] = impute(out[c], s, d)
+    return raw.select(*[v.alias(k) for k, v in out.items()])

@@ -44,17 +44,22 @@ def read_parquet_text(spark: SparkSession, path: str,
     """Read a Parquet table and bind its columns to `columns` by position, as text.
 
     Columns beyond the fixed width are ignored and missing trailing columns are
-    NULL, mirroring the CSV reader.
+    NULL, mirroring the CSV reader. A file already laid out as expected is
+    returned as read, without any extra projection.
     """
     raw = spark.read.parquet(path)
-    present = raw.columns
-    projected = []
-    for i, name in enumerate(columns):
-        if i < len(present):
-            projected.append(F.col(f"`{present[i]}`").cast(T.StringType()).alias(name))
-        else:
-            projected.append(F.lit(None).cast(T.StringType()).alias(name))
-    return raw.select(*projected)
+    fields = raw.schema.fields
+    names = list(columns)
+    if [f.name for f in fields] == names and all(
+            isinstance(f.dataType, T.StringType) for f in fields):
+        return raw
+    width = min(len(fields), len(names))
+    bound = raw.select(*[F.col(f"`{f.name}`") for f in fields[:width]]).toDF(*names[:width])
+    if all(isinstance(f.dataType, T.StringType) for f in fields[:width]) and width == len(names):
+        return bound
+    projected = [F.col(f"`{n}`").cast(T.StringType()).alias(n) for n in names[:width]]
+    projected += [F.lit(None).cast(T.StringType()).alias(n) for n in names[width:]]
+    return bound.select(*projected)
 
 
 def read_text_table(spark: SparkSession, path: str, columns: tuple[str, ...] | list[str],
