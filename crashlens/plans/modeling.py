@@ -20,6 +20,7 @@ from crashlens.operators import features as feat
 from crashlens.operators import models
 from crashlens.plans import inputs
 from crashlens.session import materialize
+from crashlens.sources.schemas import EXTRACT_COLUMNS
 
 
 @dataclass
@@ -32,10 +33,18 @@ class PreparedSplit:
     test: DataFrame
 
 
+# Columns of the feature table that later steps read: the extract, the label and the vector.
+KEPT_COLUMNS: tuple[str, ...] = EXTRACT_COLUMNS + (feat.FEATURES,)
+
+
 def prepare(merged: DataFrame, method: str = "random", seed: int = models.SEED) -> PreparedSplit:
-    """Fit the feature pipeline on the merged rows, materialize the feature table and split it."""
+    """Fit the feature pipeline on the merged rows, materialize the feature table and split it.
+
+    Only the columns later steps read are written (the 19 extract columns
+    and the vector).
+    """
     pipeline, table = feat.feature_pipeline(merged)
-    table = materialize(table)
+    table = materialize(table.select(*[F.col(f"`{c}`") for c in KEPT_COLUMNS]))
     train, test = feat.train_test_split(feat.training_table(table), method=method, seed=seed)
     return PreparedSplit(pipeline, table, train, test)
 
