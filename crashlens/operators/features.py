@@ -34,7 +34,12 @@ def complete_rows(merged: DataFrame) -> DataFrame:
 
 def viz_extract(merged: DataFrame) -> DataFrame:
     """The 19-column visualisation extract: complete merged rows only."""
-    return complete_rows(merged).select(*[F.col(f"`{c}`") for c in EXTRACT_COLUMNS])
+    return extract_columns(complete_rows(merged))
+
+
+def extract_columns(complete: DataFrame) -> DataFrame:
+    """The 19 extract columns of rows already known to be complete (such as a feature table)."""
+    return complete.select(*[F.col(f"`{c}`") for c in EXTRACT_COLUMNS])
 
 
 def index_stage(col: str = "tranche_horaire") -> StringIndexer:
