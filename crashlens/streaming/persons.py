@@ -125,19 +125,43 @@ def accident_lum(accidents: DataFrame) -> DataFrame:
     return impute_codes(clean_code_columns(accidents.select("Num_Acc", "lum"), ("lum",)), rules)
 
 
+# Person rows folded per accident inside one map task.
+FOLDED_SCHEMA = "Num_Acc string, grav int, person_rows long"
+
+
+def fold_persons(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold each Arrow batch of person rows to one row per accident: largest code, row count.
+
+    This is a stateless, map-side step: an accident with a very large number
+    of rows in a micro-batch leaves each task as a single row, so the shuffle
+    to the per-accident state moves at most one row per accident and task.
+    """
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        grouped = pdf.groupby("Num_Acc", sort=False)
+        yield pd.DataFrame({
+            "grav": grouped["grav"].max().astype("Int32"),
+            "person_rows": grouped.size().astype("int64"),
+        }).reset_index()
+
+
 def start_light_severity(persons: DataFrame, accidents: DataFrame, out_dir: str,
                          checkpoint: str, available_now: bool = True):
     """Start the incremental severity rate per light condition; returns the running query.
 
-    Person rows are joined to the fixed accident table (rows of unknown
-    accidents drop out), folded per accident by `accident_rate_changes`, and
-    each micro-batch writes its summed changes per light condition under
+    Person rows are folded per accident within each task (`fold_persons`),
+    joined to the fixed accident table (rows of unknown accidents drop out),
+    folded into each accident's state by `accident_rate_changes`, and each
+    micro-batch writes its summed changes per light condition under
     `out_dir/changes/batch_id=<id>`, then rewrites the rate table
-    `out_dir/rates` from all changes up to that batch. Every accident is counted once, however many
-    person rows it gains and in whatever order they arrive.
+    `out_dir/rates` from all changes up to that batch. Every accident is
+    counted once, however many person rows it gains and in whatever order
+    they arrive.
     """
     typed = persons.select("Num_Acc", lenient_int(F.col("grav")).alias("grav"))
-    joined = typed.join(accident_lum(accidents), "Num_Acc", "inner")
+    folded = typed.mapInPandas(fold_persons, FOLDED_SCHEMA)
+    joined = folded.join(accident_lum(accidents), "Num_Acc", "inner")
     changes = joined.groupBy("Num_Acc").applyInPandasWithState(
         accident_rate_changes, RATE_CHANGE_SCHEMA, ACCIDENT_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
