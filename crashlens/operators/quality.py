@@ -138,3 +138,38 @@ def merge_coverage(tables: dict[str, DataFrame]) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("n_veh").isNull(), rows)), F.lit(0)).cast("long")
         .alias("rows_without_vehicle"),
     )
+
+
+def filing_year_check(accidents: DataFrame) -> DataFrame:
+    """Per filing year (first four digits of the accident number): where accident years fall.
+
+    Counts accidents whose typed year equals the filing year, is the year
+    before (accidents of late December filed with the next year), is
+    something else (such as a two-digit year), or is unreadable.
+    """
+    filing = F.substring(F.col("Num_Acc"), 1, 4)
+    year = lenient_int(F.col("an"))
+    filed = filing.try_cast("int")
+    return (accidents.select(filing.alias("filing_year"), filed.alias("_f"), year.alias("_y"))
+            .groupBy("filing_year")
+            .agg(F.count(F.lit(1)).alias("accidents"),
+                 F.count_if(F.col("_y") == F.col("_f")).alias("same_year"),
+                 F.count_if(F.col("_y") == F.col("_f") - 1).alias("previous_year"),
+                 F.count_if(F.col("_y").isNotNull() & (F.col("_f").isNull()
+                            | ((F.col("_y") != F.col("_f")) & (F.col("_y") != F.col("_f") - 1))))
+                 .alias("other_year"),
+                 F.count_if(F.col("_y").isNull()).alias("unknown_year"))
+            .orderBy("filing_year"))
+
+
+def null_profile(df: DataFrame) -> DataFrame:
+    """Rows and NULL values of every column, in one pass; one row per column in table order."""
+    cols = df.columns
+    wide = df.agg(F.count(F.lit(1)).alias("rows"),
+                  *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+    rows = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"),
+                              F.col(f"n{i}").alias("nulls")) for i, c in enumerate(cols)])
+    return (wide.select("rows", F.inline(rows))
+            .select("column_name", "rows", "nulls",
+                    F.try_divide(F.col("nulls"), F.col("rows")).alias("null_share"), "pos")
+            .orderBy("pos").drop("pos"))

@@ -83,3 +83,22 @@ MERGE_COVERAGE_REPORT_SQL = (
     "(SELECT count(DISTINCT Num_Acc) FROM m) AS merged_accidents, "
     "(SELECT count(*) FROM m WHERE no_loc) AS rows_without_location, "
     "(SELECT count(*) FROM m WHERE no_veh) AS rows_without_vehicle")
+
+
+def filing_year_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per filing year: accidents of that year, of the year before, of another year, unknown."""
+    return quality.filing_year_check(inputs.raw(spark, data_dir)["caracteristiques"])
+
+
+FILING_YEAR_CHECK_SQL = (
+    "SELECT filing_year, count(*) AS accidents, count(*) FILTER (WHERE y = f) AS same_year, "
+    "count(*) FILTER (WHERE y = f - 1) AS previous_year, "
+    "count(*) FILTER (WHERE y IS NOT NULL AND (f IS NULL OR (y <> f AND y <> f - 1))) AS other_year, "
+    "count(*) FILTER (WHERE y IS NULL) AS unknown_year FROM (SELECT substr(Num_Acc, 1, 4) AS filing_year, "
+    f"TRY_CAST(substr(Num_Acc, 1, 4) AS INTEGER) AS f, {sql_int('an')} AS y FROM caracteristiques) "
+    "GROUP BY filing_year ORDER BY filing_year")
+
+
+def merged_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, NULL count and NULL share of every column of the merged table."""
+    return quality.null_profile(inputs.merged(spark, data_dir))

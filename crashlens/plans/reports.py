@@ -8,6 +8,7 @@ two location rows counts twice), and `accident_grave` is the study's label:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlens.operators import aggregates, approx, rankings
 from crashlens.plans import inputs
@@ -68,6 +69,18 @@ SEVERITY_RATE_BY_HEAVY_VEHICLE_SQL = rate_table_sql("has_pl")
 SEVERITY_RATE_BY_WEEKEND_SQL = rate_table_sql("weekend")
 
 
+def severity_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity rate of merged rows per accident year, in year order (NULL year last)."""
+    table = aggregates.severity_rate_table(inputs.merged(spark, data_dir), "an")
+    return table.orderBy(F.col("an").asc_nulls_last())
+
+
+SEVERITY_RATE_BY_YEAR_SQL = with_merged(
+    "SELECT an, count(*) AS total, count(*) FILTER (WHERE accident_grave = 1) AS graves, "
+    f"{sql_rate('count(*) FILTER (WHERE accident_grave = 1)', 'count(*)')} AS taux_gravite "
+    "FROM merged GROUP BY an ORDER BY an ASC NULLS LAST")
+
+
 def severity_factor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight rate tables in one long table (`factor, value, total, graves, taux_gravite`).
 

@@ -27,3 +27,19 @@ def test_merge_coverage_laws(spark, odd_dir):
     r = quality.merge_coverage_report(spark, odd_dir).first()
     assert r["merged_accidents"] == r["accidents"] - r["accidents_without_persons"]
     assert r["merged_rows"] >= r["merged_accidents"]
+
+
+def test_filing_year_check_matches_sql(spark, odd_dir):
+    assert_same(quality.filing_year_check(spark, odd_dir), quality.FILING_YEAR_CHECK_SQL, odd_dir,
+                ordered=True)
+
+
+def test_merged_table_profile_counts_nulls(spark, mid_dir):
+    from crashlens.plans import inputs
+    merged = inputs.merged(spark, mid_dir)
+    prof = {r["column_name"]: r for r in quality.merged_table_profile(spark, mid_dir).collect()}
+    assert list(prof) == merged.columns
+    n = merged.count()
+    assert all(r["rows"] == n for r in prof.values())
+    assert prof["catr"]["nulls"] == merged.filter("catr IS NULL").count()
+    assert prof["lum"]["nulls"] == 0

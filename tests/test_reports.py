@@ -41,3 +41,8 @@ def test_report_matches_sql(spark, mid_dir, name, sql):
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
     assert_same(getattr(reports, name)(spark, odd_dir), sql, odd_dir,
                 ordered=(name, sql) in ORDERED)
+
+
+def test_severity_rate_by_year_matches_sql(spark, odd_dir):
+    assert_same(reports.severity_rate_by_year(spark, odd_dir), reports.SEVERITY_RATE_BY_YEAR_SQL,
+                odd_dir, ordered=True)
