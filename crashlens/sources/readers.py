@@ -62,13 +62,28 @@ def read_parquet_text(spark: SparkSession, path: str,
     return bound.select(*projected)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session has cores.
+
+    A table stored as one unsplittable file (one Parquet row group, say) is
+    read by a single task, which would then also run all of its cleaning.
+    Such a scan is redistributed round-robin over `min_partitions` (default:
+    the default parallelism). A large input, already split into many
+    partitions, is returned unchanged.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df
+
+
 def read_text_table(spark: SparkSession, path: str, columns: tuple[str, ...] | list[str],
                     fmt: str = "parquet") -> DataFrame:
-    """Read one all-text table in `csv` or `parquet` format."""
+    """Read one all-text table in `csv` or `parquet` format, spread over the session's cores."""
     if fmt == "csv":
-        return read_csv_text(spark, path, columns)
+        return spread(read_csv_text(spark, path, columns))
     if fmt == "parquet":
-        return read_parquet_text(spark, path, columns)
+        return spread(read_parquet_text(spark, path, columns))
     raise ValueError(f"unsupported format: {fmt!r}")
 
 

@@ -32,8 +32,11 @@ def _plan(df) -> str:
 def test_merge_shuffles_each_input_once(spark, mid_dir):
     with large_table_planning(spark):
         plan = _plan(aggregates.severity_rates_long(inputs.merged(spark, mid_dir)))
+    # One hash exchange per input on the accident number, one for the factor rates; small
+    # single-file test inputs are also spread round-robin right after their scan.
     assert plan.count("Exchange hashpartitioning(Num_Acc") == 4
-    assert plan.count("Exchange") == 5
+    assert plan.count("Exchange hashpartitioning") == 5
+    assert plan.count("Exchange") - plan.count("RoundRobinPartitioning") == 5
     assert plan.count("SortMergeJoin") == 3
     assert "Expand" in plan
 
