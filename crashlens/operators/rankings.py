@@ -73,26 +73,15 @@ def preview_rows(df: DataFrame, table_name: str, n: int = 5, key: str = "Num_Acc
     NULL values are written as empty text.
     """
     text = F.concat_ws(";", *[F.coalesce(F.col(f"`{c}`"), F.lit("")) for c in df.columns])
-    ordered = df.select(F.col(key).alias("Num_Acc"), text.alias("row_text"))
-    top = ordered.orderBy(F.col("Num_Acc").asc_nulls_last(), F.col("row_text").asc()).limit(n)
-    w = Window.orderBy(F.col("Num_Acc").asc_nulls_last(), F.col("row_text").asc())
-    return top.select(F.lit(table_name).alias("table_name"),
-                      F.row_number().over(w).cast("int").alias("position"),
+    order = (F.col("Num_Acc").asc_nulls_last(), F.col("row_text").asc())
+    top = (df.select(F.lit(table_name).alias("table_name"), F.col(key).alias("Num_Acc"),
+                     text.alias("row_text"))
+           .orderBy(*order).limit(n))
+    w = Window.partitionBy("table_name").orderBy(*order)
+    return top.select("table_name", F.row_number().over(w).cast("int").alias("position"),
                       "Num_Acc", "row_text")
 
 
-def factor_rates(rates: DataFrame, factor: str, value_type: str | None = None) -> DataFrame:
-    """The rows of one factor from a long rate table, ranked (`rank` 1 = highest rate).
-
-    Ties in the rate go to the value, ascending; a numeric factor is compared
-    as a number when `value_type` is given.
-    """
-    rows = rates.filter(F.col("factor") == factor)
-    v = F.col("value").try_cast(value_type) if value_type else F.col("value")
-    w = Window.partitionBy("factor").orderBy(F.desc("taux_gravite"), v.asc_nulls_last())
-    return rows.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
 def rank_long_rates(rates: DataFrame,
                     factor_order: tuple[str, ...] | list[str] = RATE_FACTORS) -> DataFrame:
     """Rank each factor's rows of a long rate table and order factors as given.
