@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import features as feat
 from crashlens.operators import models
 from crashlens.plans import inputs
+from crashlens.plans.sqlparts import MERGED_CTES
 from crashlens.session import materialize
 from crashlens.sources.schemas import EXTRACT_COLUMNS
 
@@ -67,11 +68,28 @@ def index_time_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.index_time_slots(inputs.merged(spark, data_dir))
 
 
+_SLOT_INDEX = (
+    "idx AS (SELECT tranche_horaire, \"rows\", CAST(row_number() OVER (ORDER BY \"rows\" DESC, "
+    "tranche_horaire COLLATE \"C\") - 1 AS DOUBLE) AS slot_index FROM (SELECT tranche_horaire, "
+    "count(*) AS \"rows\" FROM merged GROUP BY tranche_horaire))")
+
+INDEX_TIME_SLOTS_SQL = (
+    f"WITH {MERGED_CTES}, {_SLOT_INDEX}\n"
+    "SELECT tranche_horaire, \"rows\", slot_index FROM idx ORDER BY slot_index")
+
+
 def one_hot_time_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merged row's time slot as a one-hot list with a slot for unseen values."""
     return feat.one_hot_time_slots(inputs.merged(spark, data_dir))
 
 
+ONE_HOT_TIME_SLOTS_SQL = (
+    f"WITH {MERGED_CTES}, {_SLOT_INDEX}\n"
+    "SELECT m.Num_Acc, m.tranche_horaire, i.slot_index, list_transform(range(CAST((SELECT count(*) "
+    "FROM idx) + 1 AS BIGINT)), x -> CASE WHEN x = i.slot_index THEN 1.0 ELSE 0.0 END) AS one_hot "
+    "FROM merged m JOIN idx i ON m.tranche_horaire = i.tranche_horaire")
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assembled feature vector of each complete merged row, as a list of doubles."""
     _, table = feat.feature_pipeline(inputs.merged(spark, data_dir))

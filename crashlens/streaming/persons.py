@@ -5,15 +5,16 @@ schema and keep their progress in a checkpoint folder: a restart after a
 stop resumes from the last committed micro-batch, so no file is lost or
 counted twice.
 
-Each micro-batch's output is written to its own folder named after the
-batch id, overwriting it. A batch replayed after a failure therefore
-rewrites the same folder with the same rows, and readers take, per key,
-the row of the latest batch (`latest_rows`) or the sum of all batches'
-changes (`current_rates`).
-
-State lives in Spark's state store, one entry per accident, so it grows
-with the number of accidents and is spread over the shuffle partitions;
-on a large cluster a RocksDB state store provider keeps it off the heap.
+Outputs are idempotent: the person rollup writes each micro-batch's changed
+rows to a folder named after the batch id, overwriting it, and readers take
+per accident the row of the latest batch (`latest_rows`); the light rate
+table is small and rewritten whole by every micro-batch. A batch replayed
+after a failure therefore writes the same rows again.
+
+State lives in Spark's state store in the JVM (one aggregate per accident
+for the rollup, at most three deduplication keys per accident for the light
+rates), spread over the shuffle partitions; on a large cluster a RocksDB
+state store provider keeps it off the heap.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from crashlens.functions.codes import ACCIDENT_DEFAULTS, SEVERE_MAX_CODE, severity_rate
 from crashlens.functions.parsing import lenient_int
@@ -79,44 +79,26 @@ def latest_rows(spark: SparkSession, out_dir: str, key: str = "Num_Acc") -> Data
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-# Output of the per-accident state function: one change of a light condition's counts.
-RATE_CHANGE_SCHEMA = "lum int, d_accidents long, d_severe long"
-# State per accident: its light condition, largest injury code so far (NULL when none
-# readable yet) and whether it has been counted.
-ACCIDENT_STATE_SCHEMA = "lum int, gravite_max int, has_grav boolean"
+# Person rows folded per accident inside one map task: whether any row has a readable
+# injury code, and whether any code is above the severity threshold.
+FOLDED_SCHEMA = "Num_Acc string, has_grav boolean, above boolean"
 
 
-def _severe(has_grav: bool, gmax) -> int:
-    return 1 if has_grav and gmax is not None and gmax <= SEVERE_MAX_CODE else 0
-
-
-def accident_rate_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                          state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one accident's new person rows into its state and emit the change it makes.
+def fold_persons(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold each Arrow batch of person rows to one row per accident.
 
-    The first rows of an accident add it to its light condition's count;
-    a later row that moves its largest injury code across the severity
-    threshold moves it between severe and not severe.
+    A stateless, map-side step: an accident with a very large number of rows
+    in a micro-batch leaves each task as a single row, so the shuffle to the
+    deduplication state moves at most one row per accident and task.
     """
-    if state.exists:
-        lum, gmax, has_grav = state.get
-        counted = True
-    else:
-        lum, gmax, has_grav, counted = None, None, False, False
-    before = _severe(has_grav, gmax) if counted else 0
     for pdf in batches:
-        if lum is None and len(pdf):
-            lum = int(pdf["lum"].iloc[0])
-        grav = pdf["grav"].dropna()
-        if len(grav):
-            top = int(grav.max())
-            gmax = top if not has_grav else max(gmax, top)
-            has_grav = True
-    after = _severe(has_grav, gmax)
-    state.update((lum, gmax, has_grav))
-    d_acc = 0 if counted else 1
-    if d_acc or after != before:
-        yield pd.DataFrame({"lum": [lum], "d_accidents": [d_acc], "d_severe": [after - before]})
+        if pdf.empty:
+            continue
+        grav = pdf.groupby("Num_Acc", sort=False)["grav"]
+        yield pd.DataFrame({
+            "has_grav": grav.count() > 0,
+            "above": grav.max().fillna(SEVERE_MAX_CODE).astype("int64") > SEVERE_MAX_CODE,
+        }).reset_index()
 
 
 def accident_lum(accidents: DataFrame) -> DataFrame:
@@ -125,71 +107,50 @@ def accident_lum(accidents: DataFrame) -> DataFrame:
     return impute_codes(clean_code_columns(accidents.select("Num_Acc", "lum"), ("lum",)), rules)
 
 
-# Person rows folded per accident inside one map task.
-FOLDED_SCHEMA = "Num_Acc string, grav int, person_rows long"
-
-
-def fold_persons(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold each Arrow batch of person rows to one row per accident: largest code, row count.
-
-    This is a stateless, map-side step: an accident with a very large number
-    of rows in a micro-batch leaves each task as a single row, so the shuffle
-    to the per-accident state moves at most one row per accident and task.
-    """
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        grouped = pdf.groupby("Num_Acc", sort=False)
-        yield pd.DataFrame({
-            "grav": grouped["grav"].max().astype("Int32"),
-            "person_rows": grouped.size().astype("int64"),
-        }).reset_index()
-
-
 def start_light_severity(persons: DataFrame, accidents: DataFrame, out_dir: str,
                          checkpoint: str, available_now: bool = True):
     """Start the incremental severity rate per light condition; returns the running query.
 
-    Person rows are folded per accident within each task (`fold_persons`),
-    joined to the fixed accident table (rows of unknown accidents drop out),
-    folded into each accident's state by `accident_rate_changes`, and each
-    micro-batch writes its summed changes per light condition under
-    `out_dir/changes/batch_id=<id>`, then rewrites the rate table
-    `out_dir/rates` from all changes up to that batch. Every accident is
-    counted once, however many person rows it gains and in whatever order
-    they arrive.
+    An accident is severe when it has a readable injury code and none above
+    3, so per light condition
+
+        severe = accidents with a readable code - accidents with a code above 3,
+
+    and each term counts distinct accidents. Person rows are folded per
+    accident within each task (`fold_persons`), turned into at most three
+    (accident, kind) facts (`any`, `grav`, `above`), deduplicated by Spark's
+    streaming deduplication (state: at most three keys per accident, in the
+    JVM), joined to the fixed accident table for the light condition (rows of
+    unknown accidents drop out) and counted per light condition. Each
+    micro-batch rewrites the whole rate table, one row per light condition,
+    under `out_dir/rates`. Every accident is counted once, however many
+    person rows it gains and in whatever order they arrive.
     """
     typed = persons.select("Num_Acc", lenient_int(F.col("grav")).alias("grav"))
     folded = typed.mapInPandas(fold_persons, FOLDED_SCHEMA)
-    joined = folded.join(accident_lum(accidents), "Num_Acc", "inner")
-    changes = joined.groupBy("Num_Acc").applyInPandasWithState(
-        accident_rate_changes, RATE_CHANGE_SCHEMA, ACCIDENT_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
+    kinds = F.array_compact(F.array(F.lit("any"), F.when(F.col("has_grav"), F.lit("grav")),
+                                     F.when(F.col("above"), F.lit("above"))))
+    facts = folded.select("Num_Acc", F.explode(kinds).alias("kind")).dropDuplicates(
+        ["Num_Acc", "kind"])
+    joined = facts.join(accident_lum(accidents), "Num_Acc", "inner")
+    counts = joined.groupBy("lum").agg(
+        F.count_if(F.col("kind") == "any").alias("accidents"),
+        F.count_if(F.col("kind") == "grav").alias("with_grav"),
+        F.count_if(F.col("kind") == "above").alias("above"))
+    rates = counts.select(
+        "lum", "accidents", (F.col("with_grav") - F.col("above")).alias("severe")
+    ).withColumn("taux_gravite", severity_rate(F.col("severe"), F.col("accidents")))
     root = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("lum").agg(F.sum("d_accidents").alias("d_accidents"),
-                                          F.sum("d_severe").alias("d_severe"))
-        summed.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
-        upto = batch.sparkSession.read.parquet(f"{root}/changes").filter(
-            F.col("batch_id") <= batch_id)
-        rates_from_changes(upto).write.mode("overwrite").parquet(f"{root}/rates")
-
-    writer = (changes.writeStream.outputMode("append").foreachBatch(write)
+        batch.write.mode("overwrite").parquet(f"{root}/rates")
+
+    writer = (rates.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def rates_from_changes(changes: DataFrame) -> DataFrame:
-    """The rate table from summed changes: `lum, accidents, severe, taux_gravite`."""
-    totals = changes.groupBy("lum").agg(F.sum("d_accidents").cast("long").alias("accidents"),
-                                        F.sum("d_severe").cast("long").alias("severe"))
-    return (totals.filter(F.col("accidents") > 0)
-            .withColumn("taux_gravite", severity_rate(F.col("severe"), F.col("accidents"))))
-
-
 def current_rates(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rate table as rewritten by the latest micro-batch, highest rate first."""
     rates = spark.read.parquet(f"{out_dir.rstrip('/')}/rates")

@@ -62,10 +62,12 @@ def test_rollups_aggregate_before_the_shuffle(spark, mid_dir):
     assert "partial_max" in plan and "partial_count" in plan
 
 
-def test_fold_persons_keeps_nulls_and_counts():
-    # Made-up person rows: one accident with many rows, one with only unreadable codes.
-    rows = pd.DataFrame({"Num_Acc": ["big"] * 1000 + ["empty", "empty"],
-                         "grav": pd.array([4] * 999 + [2] + [None, None], dtype="Int32")})
+def test_fold_persons_flags_codes_per_accident():
+    # Made-up person rows: a large accident, one with only unreadable codes, one with a -1.
+    rows = pd.DataFrame({"Num_Acc": ["big"] * 1000 + ["empty", "empty", "minus"],
+                         "grav": [3.0] * 999 + [4.0] + [float("nan")] * 2 + [-1.0]})
     out = next(fold_persons(iter([rows]))).set_index("Num_Acc")
-    assert out.loc["big", "grav"] == 4 and out.loc["big", "person_rows"] == 1000
-    assert pd.isna(out.loc["empty", "grav"]) and out.loc["empty", "person_rows"] == 2
+    assert len(out) == 3
+    assert bool(out.loc["big", "has_grav"]) and bool(out.loc["big", "above"])
+    assert not bool(out.loc["empty", "has_grav"]) and not bool(out.loc["empty", "above"])
+    assert bool(out.loc["minus", "has_grav"]) and not bool(out.loc["minus", "above"])
