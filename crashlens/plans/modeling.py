@@ -86,7 +86,7 @@ def one_hot_time_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 ONE_HOT_TIME_SLOTS_SQL = (
     f"WITH {MERGED_CTES}, {_SLOT_INDEX}\n"
     "SELECT m.Num_Acc, m.tranche_horaire, i.slot_index, list_transform(range(CAST((SELECT count(*) "
-    "FROM idx) + 1 AS BIGINT)), x -> CASE WHEN x = i.slot_index THEN 1.0 ELSE 0.0 END) AS one_hot "
+    "FROM idx) + 1 AS BIGINT)), lambda x: CASE WHEN x = i.slot_index THEN 1.0 ELSE 0.0 END) AS one_hot "
     "FROM merged m JOIN idx i ON m.tranche_horaire = i.tranche_horaire")
 
 
