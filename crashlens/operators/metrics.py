@@ -145,3 +145,26 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
     ).select("positives", "negatives",
              F.try_divide(F.col("_wins"),
                           F.col("positives").cast("double") * F.col("negatives")).alias("auc"))
+
+
+def calibration_table(scored: DataFrame, probability: str = "proba_accident_grave",
+                      label: str = "label", bins: int = 10) -> DataFrame:
+    """Predicted probability against observed severe share, per probability band.
+
+    The bands are `bins` quantile bands of the probability (cut points from
+    an approximate quantile, a bounded list); per band: rows, mean predicted
+    probability and observed share of label 1. A well-calibrated model has
+    the two close in every band.
+    """
+    p = F.col(probability).cast("double")
+    fractions = [i / bins for i in range(1, bins)]
+    row = scored.agg(F.percentile_approx(p, fractions, 10000).alias("c")).first()
+    cuts = sorted({float(c) for c in (row["c"] or [])})
+    splits = [float("-inf")] + cuts + [float("inf")]
+    banded = Bucketizer(splits=splits, inputCol="_p", outputCol="band").transform(
+        scored.select(p.alias("_p"), F.col(label).alias("_y")))
+    return (banded.groupBy(F.col("band").cast("int").alias("band"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.avg("_p").alias("mean_probability"),
+                 F.avg(F.col("_y").cast("double")).alias("observed_share"))
+            .orderBy("band"))

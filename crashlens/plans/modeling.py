@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import features as feat
-from crashlens.operators import models
+from crashlens.operators import metrics, models
 from crashlens.plans import inputs
 from crashlens.plans.sqlparts import MERGED_CTES
 from crashlens.session import materialize
@@ -147,6 +147,14 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.feature_importances(model, names)
 
 
+def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's predicted probability against the observed severe share, in ten bands."""
+    p = _prepared(spark, data_dir)
+    model = models.train("RandomForest", p.train)
+    scored = models.class_one_probability(model.transform(p.test))
+    return metrics.calibration_table(scored)
+
+
 def compare(p: PreparedSplit) -> tuple[dict, DataFrame, DataFrame]:
     """Train and evaluate the three models; also count the training side per class."""
     fitted, metrics = models.compare_models(p.train, p.test)

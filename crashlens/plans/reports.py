@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.codes import severity_rate
 from crashlens.operators import aggregates, approx, rankings
 from crashlens.plans import inputs
 from crashlens.plans.sqlparts import rate_table_sql, sql_rate, with_merged
@@ -81,6 +82,38 @@ SEVERITY_RATE_BY_YEAR_SQL = with_merged(
     "FROM merged GROUP BY an ORDER BY an ASC NULLS LAST")
 
 
+def severity_rate_by_department_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity rate of merged rows per department (as written) and accident year.
+
+    Ordered by department then year, NULLs last, so each department's years
+    read as a series.
+    """
+    merged = inputs.merged(spark, data_dir)
+    return (merged.groupBy("dep", "an")
+            .agg(F.count(F.lit(1)).alias("total"),
+                 F.count_if(F.col("accident_grave") == 1).alias("graves"))
+            .withColumn("taux_gravite", severity_rate(F.col("graves"), F.col("total")))
+            .orderBy(F.col("dep").asc_nulls_last(), F.col("an").asc_nulls_last()))
+
+
+SEVERITY_RATE_BY_DEPARTMENT_AND_YEAR_SQL = with_merged(
+    "SELECT dep, an, count(*) AS total, count(*) FILTER (WHERE accident_grave = 1) AS graves, "
+    f"{sql_rate('count(*) FILTER (WHERE accident_grave = 1)', 'count(*)')} AS taux_gravite "
+    "FROM merged GROUP BY dep, an ORDER BY dep ASC NULLS LAST, an ASC NULLS LAST")
+
+
+def severity_rate_any_severe_by_light(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity rate by light condition under the corrected label: anyone killed or hospitalised."""
+    merged = inputs.merged(spark, data_dir, rule="any_severe")
+    return aggregates.severity_rate_table(merged, "lum")
+
+
+SEVERITY_RATE_ANY_SEVERE_BY_LIGHT_SQL = with_merged(
+    "SELECT lum, count(*) AS total, count(*) FILTER (WHERE nb_tues + nb_hospitalises > 0) AS graves, "
+    f"{sql_rate('count(*) FILTER (WHERE nb_tues + nb_hospitalises > 0)', 'count(*)')} AS taux_gravite "
+    "FROM merged GROUP BY lum ORDER BY taux_gravite DESC, lum ASC NULLS LAST")
+
+
 def severity_factor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight rate tables in one long table (`factor, value, total, graves, taux_gravite`).
 

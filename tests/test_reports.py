@@ -46,3 +46,13 @@ def test_report_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
 def test_severity_rate_by_year_matches_sql(spark, odd_dir):
     assert_same(reports.severity_rate_by_year(spark, odd_dir), reports.SEVERITY_RATE_BY_YEAR_SQL,
                 odd_dir, ordered=True)
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("severity_rate_by_department_and_year", reports.SEVERITY_RATE_BY_DEPARTMENT_AND_YEAR_SQL),
+    ("severity_rate_any_severe_by_light", reports.SEVERITY_RATE_ANY_SEVERE_BY_LIGHT_SQL),
+])
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_added_reports_match_sql(spark, request, folder, name, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(getattr(reports, name)(spark, data_dir), sql, data_dir, ordered=True)

@@ -243,3 +243,14 @@ def test_best_model_tie_goes_to_earliest(spark):
                                 ("DecisionTree", 0.8)], "model string, accuracy double")
     r = rankings.best_model(df).first()
     assert r["model"] == "LogisticRegression" and r["accuracy_pct"] == pytest.approx(80.0)
+
+
+def test_calibration_bands_cover_all_rows(spark):
+    rows = [(i / 1000.0, 1 if (i * 7919) % 1000 < i else 0) for i in range(1000)]
+    scored = spark.createDataFrame(rows, "proba_accident_grave double, label int")
+    bands = metrics.calibration_table(scored).collect()
+    assert sum(r["rows"] for r in bands) == 1000
+    assert len(bands) == 10
+    means = [r["mean_probability"] for r in bands]
+    assert means == sorted(means)
+    assert all(abs(r["mean_probability"] - r["observed_share"]) < 0.2 for r in bands)
