@@ -15,17 +15,17 @@ from crashlens.functions.codes import (
     time_slot,
 )
 from crashlens.functions.parsing import (
-    calendar_date,
     decimal_comma_double,
     hour_of,
     is_blank,
     lenient_int,
     minute_of,
+    weekday_sql,
 )
 
 __all__ = [
     "ACCIDENT_DEFAULTS", "LOCATION_DEFAULTS", "NUMERIC_FEATURES", "RATE_FACTORS", "SLOT_ORDER",
-    "TIME_SLOTS", "UNKNOWN_SLOT", "VEHICLE_CLASSES", "calendar_date", "decimal_comma_double",
+    "TIME_SLOTS", "UNKNOWN_SLOT", "VEHICLE_CLASSES", "decimal_comma_double",
     "hour_of", "impute", "in_class", "is_blank", "lenient_int", "minute_of", "severity_rate",
-    "time_slot",
+    "time_slot", "weekday_sql",
 ]

@@ -80,20 +80,29 @@ NUMERIC_FEATURES: tuple[str, ...] = (
 CATEGORICAL_FEATURES: tuple[str, ...] = ("tranche_horaire",)
 
 
-def time_slot(hour: Column) -> Column:
-    """Named time slot of an hour; NULL, negative or above 23 give the unknown slot."""
-    expr = None
-    for name, lo, hi in TIME_SLOTS:
-        cond = hour.between(lo, hi)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit(UNKNOWN_SLOT))
+def time_slot_sql(hour: str) -> str:
+    """Named time slot of the SQL expression `hour`; NULL, negative or above 23 give the unknown slot."""
+    branches = " ".join(f"WHEN {hour} BETWEEN {lo} AND {hi} THEN '{name}'"
+                        for name, lo, hi in TIME_SLOTS)
+    return f"CASE {branches} ELSE '{UNKNOWN_SLOT}' END"
 
 
-def impute(c: Column, sentinels: tuple[int, ...], default: int) -> Column:
-    """Replace NULL and the sentinel values with the default."""
+def time_slot(name: str) -> Column:
+    """Named time slot of an hour column."""
+    return F.expr(time_slot_sql(f"`{name}`"))
+
+
+def impute_sql(x: str, sentinels: tuple[int, ...], default: int) -> str:
+    """Replace NULL and the sentinel values of the SQL expression `x` with the default."""
     if not sentinels:
-        return F.coalesce(c, F.lit(default))
-    return F.when(c.isNull() | c.isin(*sentinels), F.lit(default)).otherwise(c)
+        return f"coalesce({x}, {default})"
+    values = ", ".join(str(v) for v in sentinels)
+    return f"CASE WHEN {x} IS NULL OR {x} IN ({values}) THEN {default} ELSE {x} END"
+
+
+def impute(name: str, sentinels: tuple[int, ...], default: int) -> Column:
+    """Replace NULL and the sentinel values of a column with the default."""
+    return F.expr(impute_sql(f"`{name}`", sentinels, default))
 
 
 def in_class(catv: Column, vehicle_class: str) -> Column:

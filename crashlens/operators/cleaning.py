@@ -8,22 +8,22 @@ cleaning into one generated-code stage right after the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crashlens.functions.codes import (
     ACCIDENT_DEFAULTS,
     ACCIDENT_INT_COLUMNS,
     LOCATION_DEFAULTS,
     LOCATION_INT_COLUMNS,
-    impute,
-    time_slot,
+    impute_sql,
+    time_slot_sql,
 )
 from crashlens.functions.parsing import (
-    calendar_date,
-    decimal_comma_double,
-    hour_of,
-    lenient_int,
-    minute_of,
+    decimal_comma_double_sql,
+    hour_sql,
+    lenient_int_sql,
+    minute_sql,
+    ref,
+    weekday_sql,
 )
 from crashlens.sources.schemas import RAW_COLUMNS
 
@@ -33,25 +33,37 @@ CLEAN_ACCIDENT_COLUMNS: tuple[str, ...] = RAW_COLUMNS["caracteristiques"] + (
 )
 
 
+def _project(df: DataFrame, exprs: dict[str, str]) -> DataFrame:
+    """Apply a projection given as {output name: SQL expression} in one call."""
+    return df.selectExpr(*[f"{e} AS {ref(name)}" for name, e in exprs.items()])
+
+
+def _with(df: DataFrame, exprs: dict[str, str]) -> DataFrame:
+    """Replace or add the given columns, keeping every other column in place."""
+    out = {c: ref(c) for c in df.columns}
+    out.update(exprs)
+    return _project(df, out)
+
+
 def clean_code_columns(df: DataFrame, cols: tuple[str, ...] | list[str]) -> DataFrame:
     """Type code columns as integers, in place; blank, `.` and junk become NULL."""
-    return df.withColumns({c: lenient_int(F.col(f"`{c}`")) for c in cols})
+    return _with(df, {c: lenient_int_sql(ref(c)) for c in cols})
 
 
 def clean_coordinates(df: DataFrame, cols: tuple[str, ...] | list[str] = ("lat", "long")) -> DataFrame:
     """Type coordinates written with a decimal comma as doubles, in place."""
-    return df.withColumns({c: decimal_comma_double(F.col(f"`{c}`")) for c in cols})
+    return _with(df, {c: decimal_comma_double_sql(ref(c)) for c in cols})
 
 
 def derive_time_of_day(df: DataFrame, time_col: str = "hrmn") -> DataFrame:
     """Add `heure` and `minute` from an `HH:MM` text; both NULL without a `:`."""
-    t = F.col(time_col)
-    return df.withColumns({"heure": hour_of(t), "minute": minute_of(t)})
+    t = ref(time_col)
+    return _with(df, {"heure": hour_sql(t), "minute": minute_sql(t)})
 
 
 def derive_time_slot(df: DataFrame, hour_col: str = "heure") -> DataFrame:
     """Add `tranche_horaire`, the named slot of the hour."""
-    return df.withColumn("tranche_horaire", time_slot(F.col(hour_col)))
+    return _with(df, {"tranche_horaire": time_slot_sql(ref(hour_col))})
 
 
 def derive_calendar(df: DataFrame) -> DataFrame:
@@ -60,14 +72,14 @@ def derive_calendar(df: DataFrame) -> DataFrame:
     A date that does not exist, or a year without four digits, gives a NULL
     day of week and `weekend` 0.
     """
-    day = F.dayofweek(calendar_date(F.col("an"), F.col("mois"), F.col("jour")))
-    return df.withColumn("jour_semaine", day).withColumn(
-        "weekend", F.when(F.col("jour_semaine").isin(1, 7), F.lit(1)).otherwise(F.lit(0)))
+    day = weekday_sql(ref("an"), ref("mois"), ref("jour"))
+    return _with(df, {"jour_semaine": day,
+                      "weekend": f"CASE WHEN {day} IN (1, 7) THEN 1 ELSE 0 END"})
 
 
 def impute_codes(df: DataFrame, rules: dict[str, tuple[tuple[int, ...], int]]) -> DataFrame:
     """Replace NULL and per-column sentinels of typed code columns with defaults."""
-    return df.withColumns({c: impute(F.col(f"`{c}`"), s, d) for c, (s, d) in rules.items()})
+    return _with(df, {c: impute_sql(ref(c), s, d) for c, (s, d) in rules.items()})
 
 
 def clean_accidents(raw: DataFrame,
@@ -77,25 +89,23 @@ def clean_accidents(raw: DataFrame,
     Codes become integers, five of them are defaulted, coordinates become
     doubles, and the time and date give hour, minute, time slot, day of week
     and weekend flag. `hrmn`, `dep`, `com` and `adr` stay as text. The
-    result is two projections (typing, then deriving), which Catalyst
-    collapses into one.
+    result is two projections (typing, then deriving), each sent to Spark in
+    one call, which Catalyst collapses into one.
     """
     rules = ACCIDENT_DEFAULTS if defaults is None else defaults
-    text = {c: F.col(f"`{c}`") for c in RAW_COLUMNS["caracteristiques"]}
-    typed = dict(text)
-    typed.update({c: lenient_int(text[c]) for c in ACCIDENT_INT_COLUMNS})
-    typed.update({c: decimal_comma_double(text[c]) for c in ("lat", "long")})
-    typed["heure"] = hour_of(text["hrmn"])
-    typed["minute"] = minute_of(text["hrmn"])
-    stage = raw.select(*[v.alias(k) for k, v in typed.items()])
-    col = {c: F.col(f"`{c}`") for c in typed}
-    day = F.dayofweek(calendar_date(col["an"], col["mois"], col["jour"]))
-    out = dict(col)
-    out.update({c: impute(col[c], s, d) for c, (s, d) in rules.items()})
-    out["tranche_horaire"] = time_slot(col["heure"])
+    typed = {c: ref(c) for c in RAW_COLUMNS["caracteristiques"]}
+    typed.update({c: lenient_int_sql(ref(c)) for c in ACCIDENT_INT_COLUMNS})
+    typed.update({c: decimal_comma_double_sql(ref(c)) for c in ("lat", "long")})
+    typed["heure"] = hour_sql(ref("hrmn"))
+    typed["minute"] = minute_sql(ref("hrmn"))
+    stage = _project(raw, typed)
+    day = weekday_sql(ref("an"), ref("mois"), ref("jour"))
+    out = {c: ref(c) for c in typed}
+    out.update({c: impute_sql(ref(c), s, d) for c, (s, d) in rules.items()})
+    out["tranche_horaire"] = time_slot_sql(ref("heure"))
     out["jour_semaine"] = day
-    out["weekend"] = F.when(day.isin(1, 7), F.lit(1)).otherwise(F.lit(0))
-    return stage.select(*[out[c].alias(c) for c in CLEAN_ACCIDENT_COLUMNS])
+    out["weekend"] = f"CASE WHEN {day} IN (1, 7) THEN 1 ELSE 0 END"
+    return _project(stage, {c: out[c] for c in CLEAN_ACCIDENT_COLUMNS})
 
 
 def clean_locations(raw: DataFrame,
@@ -106,9 +116,8 @@ def clean_locations(raw: DataFrame,
     widths) stay as text. Repeated rows and rows of unknown accidents stay.
     """
     rules = LOCATION_DEFAULTS if defaults is None else defaults
-    out = {c: F.col(f"`{c}`") for c in RAW_COLUMNS["lieux"]}
-    for c in LOCATION_INT_COLUMNS:
-        out[c] = lenient_int(out[c])
-    for c, (s, d) in rules.items():
-        out[c] = impute(out[c], s, d)
-    return raw.select(*[v.alias(k) for k, v in out.items()])
+    typed = {c: ref(c) for c in RAW_COLUMNS["lieux"]}
+    typed.update({c: lenient_int_sql(ref(c)) for c in LOCATION_INT_COLUMNS})
+    out = {c: ref(c) for c in typed}
+    out.update({c: impute_sql(ref(c), s, d) for c, (s, d) in rules.items()})
+    return _project(_project(raw, typed), out)

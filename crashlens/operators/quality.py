@@ -46,11 +46,11 @@ def raw_code_validation(tables: dict[str, DataFrame],
         aggs = [F.count(F.lit(1)).alias("rows")]
         for i, c in enumerate(cols):
             x = F.col(f"`{c}`")
-            blank = is_blank(x)
+            blank = is_blank(c)
             aggs += [
                 F.count_if(x.isNull()).alias(f"nulls{i}"),
                 F.count_if(blank).alias(f"blanks{i}"),
-                F.count_if(x.isNotNull() & ~blank & lenient_int(x).isNull()).alias(f"bad{i}"),
+                F.count_if(x.isNotNull() & ~blank & lenient_int(c).isNull()).alias(f"bad{i}"),
             ]
         wide = df.agg(*aggs)
         rows = F.array(*[
@@ -148,7 +148,7 @@ def filing_year_check(accidents: DataFrame) -> DataFrame:
     something else (such as a two-digit year), or is unreadable.
     """
     filing = F.substring(F.col("Num_Acc"), 1, 4)
-    year = lenient_int(F.col("an"))
+    year = lenient_int("an")
     filed = filing.try_cast("int")
     return (accidents.select(filing.alias("filing_year"), filed.alias("_f"), year.alias("_y"))
             .groupBy("filing_year")

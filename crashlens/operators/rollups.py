@@ -40,7 +40,7 @@ def person_rollup(persons: DataFrame) -> DataFrame:
     and 4 give 4); `nb_usagers` counts every row, NULL injury included;
     repeated rows count each time.
     """
-    grav = lenient_int(F.col("grav"))
+    grav = lenient_int("grav")
     typed = persons.select("Num_Acc", grav.alias("grav"))
     g = F.col("grav")
     return typed.groupBy("Num_Acc").agg(
@@ -90,7 +90,7 @@ def vehicle_rollup(vehicles: DataFrame, with_types: bool = True) -> DataFrame:
     very large number of vehicles is gathered as at most one entry per
     category code before the list is expanded.
     """
-    catv = lenient_int(F.col("catv"))
+    catv = lenient_int("catv")
     typed = vehicles.select("Num_Acc", catv.alias("catv"))
     if not with_types:
         c = F.col("catv")

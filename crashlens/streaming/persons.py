@@ -126,7 +126,7 @@ def start_light_severity(persons: DataFrame, accidents: DataFrame, out_dir: str,
     under `out_dir/rates`. Every accident is counted once, however many
     person rows it gains and in whatever order they arrive.
     """
-    typed = persons.select("Num_Acc", lenient_int(F.col("grav")).alias("grav"))
+    typed = persons.select("Num_Acc", lenient_int("grav").alias("grav"))
     folded = typed.mapInPandas(fold_persons, FOLDED_SCHEMA)
     kinds = F.array_compact(F.array(F.lit("any"), F.when(F.col("has_grav"), F.lit("grav")),
                                      F.when(F.col("above"), F.lit("above"))))

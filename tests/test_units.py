@@ -60,7 +60,7 @@ def test_decimal_comma(spark):
 def test_time_slots_bounds(spark):
     hours = [0, 5, 6, 8, 9, 11, 12, 13, 14, 16, 17, 19, 20, 23, 24, -1, None]
     df = spark.createDataFrame([(h,) for h in hours], "h int")
-    got = [r["s"] for r in df.select(time_slot(F.col("h")).alias("s")).collect()]
+    got = [r["s"] for r in df.select(time_slot("h").alias("s")).collect()]
     assert got == ["nuit", "nuit", "matin_trafic", "matin_trafic", "matinee", "matinee", "midi",
                    "midi", "apres_midi", "apres_midi", "soir_trafic", "soir_trafic", "soiree",
                    "soiree", "inconnu", "inconnu", "inconnu"]
@@ -82,7 +82,7 @@ def test_accident_defaults(spark):
     df = spark.createDataFrame([(-1, -1, -1, -1, -1), (0, 0, 0, 0, 0),
                                 (None, None, None, None, None)],
                                "lum int, atm int, col int, int int, agg int")
-    out = df.select(*[impute(F.col(f"`{c}`"), s, d).alias(c)
+    out = df.select(*[impute(c, s, d).alias(c)
                       for c, (s, d) in ACCIDENT_DEFAULTS.items()])
     got = [tuple(r[c] for c in ("lum", "atm", "col", "int", "agg")) for r in out.collect()]
     assert got == [(1, 1, 7, -1, -1), (1, 0, 0, 1, 2), (1, 1, 7, 1, 2)]
