@@ -32,9 +32,15 @@ SEED = 42
 
 
 def random_forest(seed: int = SEED) -> RandomForestClassifier:
-    """100 trees, depth 10, 32 bins, at least 5 rows per node (Gini, bootstrap)."""
+    """100 trees, depth 10, 32 bins, at least 5 rows per node (Gini, bootstrap).
+
+    Node ids are cached between levels (and checkpointed every ten levels to
+    the checkpoint folder), so deep trees are not re-traversed for every row
+    at every level; the fitted trees are the same.
+    """
     return RandomForestClassifier(labelCol="label", featuresCol=FEATURES, numTrees=100,
-                                  maxDepth=10, maxBins=32, minInstancesPerNode=5, seed=seed)
+                                  maxDepth=10, maxBins=32, minInstancesPerNode=5, seed=seed,
+                                  cacheNodeIds=True)
 
 
 def logistic_regression() -> LogisticRegression:
@@ -44,9 +50,10 @@ def logistic_regression() -> LogisticRegression:
 
 
 def decision_tree(seed: int = SEED) -> DecisionTreeClassifier:
-    """One tree: depth 10, 32 bins, at least 5 rows per node, Gini."""
+    """One tree: depth 10, 32 bins, at least 5 rows per node, Gini; node ids cached."""
     return DecisionTreeClassifier(labelCol="label", featuresCol=FEATURES, maxDepth=10,
-                                  maxBins=32, minInstancesPerNode=5, seed=seed)
+                                  maxBins=32, minInstancesPerNode=5, seed=seed,
+                                  cacheNodeIds=True)
 
 
 # The compared models, in report order.

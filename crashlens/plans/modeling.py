@@ -1,7 +1,7 @@
 """Model jobs: feature table, category encoding, splits, the three classifiers and scoring.
 
-The feature table is fitted on the merged rows and written to the
-checkpoint folder before it is split: the seeded random split then draws
+The merged rows are written to the checkpoint folder before the feature
+pipeline is fitted and the table split: the seeded random split then draws
 from one fixed copy of the rows, so the training and test sides stay
 disjoint and complete even when a lost task has to be recomputed, and the
 three models train on exactly the same rows.
@@ -21,6 +21,7 @@ from crashlens.operators import metrics, models
 from crashlens.plans import inputs
 from crashlens.plans.sqlparts import MERGED_CTES
 from crashlens.session import materialize
+from crashlens.functions.codes import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from crashlens.sources.schemas import EXTRACT_COLUMNS
 
 
@@ -34,18 +35,29 @@ class PreparedSplit:
     test: DataFrame
 
 
+# Merged columns the feature pipeline and later steps read: the model inputs, the time
+# slot, and the extract's reporting columns.
+MODEL_INPUT_COLUMNS: tuple[str, ...] = tuple(dict.fromkeys(
+    EXTRACT_COLUMNS + NUMERIC_FEATURES + CATEGORICAL_FEATURES))
 # Columns of the feature table that later steps read: the extract, the label and the vector.
 KEPT_COLUMNS: tuple[str, ...] = EXTRACT_COLUMNS + (feat.FEATURES,)
 
 
-def prepare(merged: DataFrame, method: str = "random", seed: int = models.SEED) -> PreparedSplit:
-    """Fit the feature pipeline on the merged rows, materialize the feature table and split it.
+def prepare(merged: DataFrame, method: str = "random", seed: int = models.SEED,
+            materialized: bool = False) -> PreparedSplit:
+    """Fit the feature pipeline on the merged rows and split the feature table.
 
-    Only the columns later steps read are written (the 19 extract columns
-    and the vector).
+    The merged rows (only the columns the models and exports read) are
+    written to the checkpoint folder first, unless `materialized` says the
+    caller already did; the pipeline is fitted on that copy and applied to
+    it. The feature table is thus a deterministic projection of a fixed
+    copy, so the seeded split is the same however often it is recomputed.
     """
-    pipeline, table = feat.feature_pipeline(merged)
-    table = materialize(table.select(*[F.col(f"`{c}`") for c in KEPT_COLUMNS]))
+    narrow = merged.select(*[F.col(f"`{c}`") for c in MODEL_INPUT_COLUMNS])
+    if not materialized:
+        narrow = materialize(narrow)
+    pipeline, table = feat.feature_pipeline(narrow)
+    table = table.select(*[F.col(f"`{c}`") for c in KEPT_COLUMNS])
     train, test = feat.train_test_split(feat.training_table(table), method=method, seed=seed)
     return PreparedSplit(pipeline, table, train, test)
 
