@@ -1,7 +1,7 @@
 """Code tables of the accident files, kept as data.
 
 Each rule here is a plain value so that callers can pass their own; the
-defaults are the ones the severity study uses.
+defaults are the rules the severity reports use.
 """
 
 from __future__ import annotations

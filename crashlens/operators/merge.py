@@ -4,9 +4,10 @@ All joins are equi-joins on the accident number. Persons and vehicles are
 rolled up before they are joined, which keeps the join one-to-one on their
 side (no persons x vehicles fan-out) and leaves each rollup hash-partitioned
 on the accident number, so the joins after it need no further shuffle of
-those sides. No side is hinted for broadcast: all four inputs grow together,
-and adaptive execution switches a join to broadcast only when it measures a
-side small enough at run time.
+those sides. No side of the merge is hinted for broadcast: all four inputs
+grow together, and adaptive execution switches a join to broadcast only when
+it measures a side small enough at run time. Label dictionaries are
+broadcast, but only after their size is checked.
 """
 
 from __future__ import annotations
@@ -64,6 +65,19 @@ def merge_accidents(tables: dict[str, DataFrame], rule: str = "max_code",
     return join_severity(merged, persons)
 
 
+# Largest label dictionary that is broadcast to every task; a larger one is shuffle-joined.
+MAX_BROADCAST_LABELS = 100_000
+
+
+def bounded_broadcast(entries: DataFrame, limit: int = MAX_BROADCAST_LABELS) -> DataFrame:
+    """Mark a dictionary table for broadcast only after checking it holds at most `limit` rows.
+
+    The check is one count over the (small) dictionary. Beyond the bound the
+    table is returned unmarked and the join falls back to a shuffle join.
+    """
+    return F.broadcast(entries) if entries.count() <= limit else entries
+
+
 def decode_labels(df: DataFrame, factor: str, labels: DataFrame, value_col: str | None = None,
                   label_col: str | None = None) -> DataFrame:
     """Add the display label of a coded column from a (factor, code, label) table.
@@ -80,7 +94,7 @@ def decode_labels(df: DataFrame, factor: str, labels: DataFrame, value_col: str
         .dropDuplicates(["_code"])
     )
     keyed = df.withColumn("_code", F.col(f"`{value_col}`").cast("string"))
-    return keyed.join(entries, "_code", "left").drop("_code")
+    return keyed.join(bounded_broadcast(entries), "_code", "left").drop("_code")
 
 
 def decode_factor_values(df: DataFrame, labels: DataFrame, factor_col: str = "factor",
@@ -92,4 +106,4 @@ def decode_factor_values(df: DataFrame, labels: DataFrame, factor_col: str = "fa
         .dropDuplicates(["_f", "_c"])
     )
     cond = (F.col(factor_col) == F.col("_f")) & (F.col(value_col) == F.col("_c"))
-    return df.join(entries, cond, "left").drop("_f", "_c")
+    return df.join(bounded_broadcast(entries), cond, "left").drop("_f", "_c")

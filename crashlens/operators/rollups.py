@@ -55,7 +55,7 @@ def person_rollup(persons: DataFrame) -> DataFrame:
 def label_severity(rollup: DataFrame, rule: str = "max_code") -> DataFrame:
     """Add `accident_grave` (0 or 1) to a person rollup.
 
-    `max_code` is the study's rule: severe when the largest injury code is at
+    `max_code` is the default rule: severe when the largest injury code is at
     most 3. Because codes are not ordered by severity, one light injury (4)
     hides a death (2), and an accident with only unhurt persons is severe.
     `any_severe` is the corrected rule: severe when anyone was killed or

@@ -1,7 +1,7 @@
 """Severity reports over the merged table: rates by factor, totals, departments.
 
 The merged table has one row per accident and location (an accident with
-two location rows counts twice), and `accident_grave` is the study's label:
+two location rows counts twice), and `accident_grave` is the severity label:
 1 when the accident's largest injury code is at most 3.
 """
 

@@ -127,8 +127,15 @@ def load_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet",
 
 
 def load_code_labels(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    """The display-label table: factor, code (as text) and label."""
-    return read_text_table(spark, table_path(data_dir, LABEL_TABLE, fmt), LABEL_COLUMNS, fmt)
+    """The display-label table: factor, code (as text) and label.
+
+    It is a small dictionary of a fixed size, so it is read as it is stored,
+    without spreading.
+    """
+    path = table_path(data_dir, LABEL_TABLE, fmt)
+    if fmt == "csv":
+        return read_csv_text(spark, path, LABEL_COLUMNS)
+    return read_parquet_text(spark, path, LABEL_COLUMNS)
 
 
 def scan_results(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
