@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,10 +169,22 @@ def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare(p: PreparedSplit) -> tuple[dict, DataFrame, DataFrame]:
-    """Train and evaluate the three models; also count the training side per class."""
-    fitted, metrics = models.compare_models(p.train, p.test)
-    class_counts = p.train.groupBy(F.col("label").cast("int").alias("label")).agg(
-        F.count(F.lit(1)).alias("rows"))
+    """Train and evaluate the three models; also count the training side per class.
+
+    The training side is kept in memory (spilling to disk) while the three
+    models read it; a lost block is recomputed from the checkpointed input,
+    which gives the same rows.
+    """
+    train = p.train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted, metrics = models.compare_models(train, p.test)
+        counts = train.groupBy(F.col("label").cast("int").alias("label")).agg(
+            F.count(F.lit(1)).alias("rows")).collect()
+    finally:
+        train.unpersist()
+    spark = p.train.sparkSession
+    class_counts = spark.createDataFrame([(r["label"], r["rows"]) for r in counts],
+                                         "label int, rows bigint")
     return fitted, metrics, class_counts
 
 
