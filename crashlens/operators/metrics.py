@@ -132,6 +132,7 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
     splits = [float("-inf")] + cuts + [float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="s", outputCol="r").transform(per_score)
     totals = ranged.groupBy("r").agg(F.sum("n").alias("rn"))
+    # One row per range (at most `ranges`), so one ordering over all of them is cheap.
     before = Window.orderBy("r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("r", F.coalesce(F.sum("rn").over(before), F.lit(0)).alias("n_before"))
     within = Window.partitionBy("r").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)

@@ -209,6 +209,7 @@ def risk_factor_ranking(rates: DataFrame) -> DataFrame:
             F.lit(i).alias("_i"), "factor", "value", "label", F.lit(category).alias("category"),
             "taux_gravite")
         out = sel if out is None else out.unionByName(sel)
+    # At most eight rows, so one ordering over all of them is cheap.
     w = Window.orderBy(F.asc("taux_gravite"), F.asc("_i"))
     return (out.withColumn("position", F.row_number().over(w).cast("int"))
             .select("position", "factor", "value", "label", "category", "taux_gravite")

@@ -178,6 +178,7 @@ def compare(p: PreparedSplit) -> tuple[dict, DataFrame, DataFrame]:
     train = p.train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted, metrics = models.compare_models(train, p.test)
+        # One row per class (two), read back so the table outlives the cached split.
         counts = train.groupBy(F.col("label").cast("int").alias("label")).agg(
             F.count(F.lit(1)).alias("rows")).collect()
     finally:
