@@ -27,12 +27,14 @@ def compared(prepared):
 
 
 def test_random_split_is_disjoint_complete_and_near_a_fifth(prepared):
-    n = prepared.features.count()
-    train, test = prepared.train, prepared.test
-    assert train.count() + test.count() == n
-    both = train.select("Num_Acc", "features").intersectAll(test.select("Num_Acc", "features"))
-    assert both.count() == 0 or train.union(test).count() == n
-    assert abs(test.count() - 0.2 * n) <= 5 * math.sqrt(0.16 * n)
+    def rows(df):
+        return df.select("Num_Acc", vector_to_array("features").alias("x"), "label")
+    full = rows(feat.training_table(prepared.features))
+    both = rows(prepared.train).unionByName(rows(prepared.test))
+    # As multisets: every row lands on exactly one side (a row on both would be an extra copy).
+    assert both.exceptAll(full).count() == 0 and full.exceptAll(both).count() == 0
+    n = full.count()
+    assert abs(prepared.test.count() - 0.2 * n) <= 5 * math.sqrt(0.16 * n)
 
 
 def test_key_split_keeps_accidents_whole(spark, prepared):
@@ -121,3 +123,18 @@ def test_batch_run_writes_every_export_and_reads_it_back(spark, small_dir, scrat
 def test_missing_required_export_stops_the_read(spark, scratch):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         batch.read_exports(spark, os.path.join(scratch, "nothing-here"))
+
+
+def test_models_on_odd_rows(spark, odd_dir):
+    p = modeling.prepare(inputs.merged(spark, odd_dir))
+    fitted, metrics, class_counts = modeling.compare(p)
+    rows = metrics.collect()
+    assert [r["model"] for r in rows] == ["RandomForest", "LogisticRegression", "DecisionTree"]
+    for r in rows:
+        assert all(0.0 <= r[k] <= 1.0 for k in ("accuracy", "precision", "recall", "f1", "auc"))
+    total = sum(r["rows"] for r in class_counts.collect())
+    assert total == p.train.count()
+    scored = modeling.score_all(fitted, p)
+    assert scored.filter(F.col("dep").isNull()).count() == 0
+    per_model = {r["model"]: r["count"] for r in scored.groupBy("model").count().collect()}
+    assert len(set(per_model.values())) == 1

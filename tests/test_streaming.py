@@ -89,3 +89,18 @@ def test_stream_light_severity_counts_each_accident_once_across_restarts(spark,
                   ["lum", "accidents", "severe", "taux_gravite"])
     want = rows_of(duckdb_frame(LIGHT_SQL, small_dir), ["lum", "accidents", "severe", "taux_gravite"])
     assert got == want
+
+
+def test_person_stream_reads_csv_files_by_position(spark, small_dir, scratch):
+    usagers = load_raw_tables(spark, small_dir)["usagers"]
+    source = os.path.join(scratch, "csv")
+    # Header names differ from the fixed schema on purpose: CSV columns bind by position.
+    usagers.toDF(*[f"c{i}" for i in range(len(usagers.columns))]).repartition(3).write.csv(
+        source, sep=";", header=True)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    stream = persons.person_stream(spark, source, fmt="csv")
+    persons.start_person_rollup(stream, out, ck).awaitTermination()
+    got = persons.latest_rows(spark, out)
+    want = label_severity(person_rollup(usagers))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    assert want.select(*got.columns).exceptAll(got).count() == 0
