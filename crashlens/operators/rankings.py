@@ -143,14 +143,38 @@ def vehicle_count_profile(rates: DataFrame, max_count: int = 5) -> DataFrame:
     )
 
 
-def _pick(rates: DataFrame, factor: str, rank: int | None = None, value: str | None = None,
-          value_type: str | None = "int") -> DataFrame:
-    ranked = factor_rates(rates, factor, value_type)
-    if rank is not None:
-        ranked = ranked.filter(F.col("rank") == rank)
-    if value is not None:
-        ranked = ranked.filter(F.col("value") == value)
-    return ranked
+def rank_all(rates: DataFrame) -> DataFrame:
+    """Rank every factor's rows of a long rate table at once (`rank` 1 = highest rate).
+
+    Ties in the rate go to the value, compared as a number when it reads as
+    one and as text otherwise.
+    """
+    w = Window.partitionBy("factor").orderBy(
+        F.desc("taux_gravite"), F.col("value").try_cast("double").asc_nulls_last(),
+        F.col("value").asc_nulls_last())
+    return rates.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def select_picks(rates: DataFrame, picks: list[tuple[str, int | None, str | None]]) -> DataFrame:
+    """The rows named by `picks`, each (factor, rank, value), with `_i` its position in the list.
+
+    A pick names a factor and either a rank or a value; one ranking of all
+    factors and one filter serve every pick, and a pick that matches no row
+    is simply absent.
+    """
+    ranked = rank_all(rates)
+    conds = []
+    for factor, rank, value in picks:
+        c = F.col("factor") == factor
+        c = c & ((F.col("rank") == rank) if rank is not None else (F.col("value") == value))
+        conds.append(c)
+    index = None
+    for i, c in enumerate(conds):
+        index = F.when(c, F.lit(i)) if index is None else index.when(c, F.lit(i))
+    any_pick = conds[0]
+    for c in conds[1:]:
+        any_pick = any_pick | c
+    return ranked.filter(any_pick).withColumn("_i", index)
 
 
 def headline_factors(rates: DataFrame) -> DataFrame:
@@ -158,31 +182,30 @@ def headline_factors(rates: DataFrame) -> DataFrame:
 
     A missing one (a factor with fewer values) is omitted.
     """
-    parts = [
-        (1, _pick(rates, "atm", rank=1)),
-        (2, _pick(rates, "atm", rank=2)),
-        (3, _pick(rates, "lum", rank=1)),
-    ]
-    out = None
-    for pos, p in parts:
-        sel = p.select(F.lit(pos).alias("position"), "factor",
-                       F.col("value").try_cast("int").alias("code"), "label", "taux_gravite")
-        out = sel if out is None else out.unionByName(sel)
-    return out.orderBy("position")
+    picked = select_picks(rates, [("atm", 1, None), ("atm", 2, None), ("lum", 1, None)])
+    return picked.select((F.col("_i") + 1).cast("int").alias("position"), "factor",
+                         F.col("value").try_cast("int").alias("code"), "label",
+                         "taux_gravite").orderBy("position")
 
 
 def key_insights(rates: DataFrame) -> DataFrame:
     """The closing insights: riskiest weather, the two area types, riskiest slot and vehicle count."""
-    picks = [
-        ("atm", 1, "int"), ("agg", 1, "int"), ("agg", 2, "int"),
-        ("tranche_horaire", 1, None), ("nb_vehicules", 1, "long"),
-    ]
-    out = None
-    for i, (factor, rank, vt) in enumerate(picks):
-        sel = _pick(rates, factor, rank=rank, value_type=vt).select(
-            F.lit(i).alias("_i"), "factor", F.col("rank"), "value", "label", "taux_gravite")
-        out = sel if out is None else out.unionByName(sel)
-    return out.orderBy("_i").drop("_i")
+    picked = select_picks(rates, [("atm", 1, None), ("agg", 1, None), ("agg", 2, None),
+                                  ("tranche_horaire", 1, None), ("nb_vehicules", 1, None)])
+    return picked.orderBy("_i").select("factor", "rank", "value", "label", "taux_gravite")
+
+
+# The dashboard's risk factors: (factor, rank, value, category), in chart order.
+RISK_FACTORS: tuple[tuple[str, int | None, str | None, str], ...] = (
+    ("tranche_horaire", None, "nuit", "time"),
+    ("lum", 1, None, "light"),
+    ("agg", 1, None, "place"),
+    ("has_pl", None, "1", "vehicle"),
+    ("weekend", None, "1", "time"),
+    ("nb_vehicules", None, "1", "vehicle"),
+    ("atm", 1, None, "weather"),
+    ("atm", 2, None, "weather"),
+)
 
 
 def risk_factor_ranking(rates: DataFrame) -> DataFrame:
@@ -193,25 +216,15 @@ def risk_factor_ranking(rates: DataFrame) -> DataFrame:
     values; a factor absent from the data is omitted. `category` groups the
     factors (time, light, place, vehicle, weather).
     """
-    picks = [
-        ("tranche_horaire", None, "nuit", None, "time"),
-        ("lum", 1, None, "int", "light"),
-        ("agg", 1, None, "int", "place"),
-        ("has_pl", None, "1", "int", "vehicle"),
-        ("weekend", None, "1", "int", "time"),
-        ("nb_vehicules", None, "1", "long", "vehicle"),
-        ("atm", 1, None, "int", "weather"),
-        ("atm", 2, None, "int", "weather"),
-    ]
-    out = None
-    for i, (factor, rank, value, vt, category) in enumerate(picks):
-        sel = _pick(rates, factor, rank=rank, value=value, value_type=vt).select(
-            F.lit(i).alias("_i"), "factor", "value", "label", F.lit(category).alias("category"),
-            "taux_gravite")
-        out = sel if out is None else out.unionByName(sel)
+    picked = select_picks(rates, [(f, r, v) for f, r, v, _ in RISK_FACTORS])
+    category = None
+    for i, (_, _, _, cat) in enumerate(RISK_FACTORS):
+        cond = F.col("_i") == i
+        category = F.when(cond, F.lit(cat)) if category is None else category.when(cond, F.lit(cat))
     # At most eight rows, so one ordering over all of them is cheap.
     w = Window.orderBy(F.asc("taux_gravite"), F.asc("_i"))
-    return (out.withColumn("position", F.row_number().over(w).cast("int"))
+    return (picked.withColumn("category", category)
+            .withColumn("position", F.row_number().over(w).cast("int"))
             .select("position", "factor", "value", "label", "category", "taux_gravite")
             .orderBy("position"))
 
@@ -286,9 +299,9 @@ def summary_kpis(extract: DataFrame, metrics: DataFrame, rates: DataFrame,
     ).withColumn("severe_pct", F.try_divide(F.col("severe_rows"), F.col("extract_rows")) * 100)
     best = best_model(metrics).select(F.col("model").alias("best_model"),
                                       F.col("accuracy_pct").alias("best_accuracy_pct"))
-    area = _pick(rates, "agg", rank=1).select(
+    area = select_picks(rates, [("agg", 1, None)]).select(
         F.col("label").alias("top_area_label"), F.col("taux_gravite").alias("top_area_rate"))
-    weather = _pick(rates, "atm", rank=1).select(
+    weather = select_picks(rates, [("atm", 1, None)]).select(
         F.col("label").alias("top_weather_label"),
         F.col("taux_gravite").alias("top_weather_rate"))
     stacked = totals.unionByName(best, allowMissingColumns=True) \
