@@ -60,6 +60,18 @@ def severity_rate_by_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rate(spark, data_dir, "weekend")
 
 
+def severity_rate_by_speed_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity rate by the speed limit of the location (NULL for accidents without one)."""
+    return _rate(spark, data_dir, "vma")
+
+
+def severity_rate_by_collision_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity rate by collision type (`col`, with missing and -1 read as 7)."""
+    return _rate(spark, data_dir, "col")
+
+
+SEVERITY_RATE_BY_SPEED_LIMIT_SQL = rate_table_sql("vma")
+SEVERITY_RATE_BY_COLLISION_TYPE_SQL = rate_table_sql("col")
 SEVERITY_RATE_BY_LIGHT_SQL = rate_table_sql("lum")
 SEVERITY_RATE_BY_WEATHER_SQL = rate_table_sql("atm")
 SEVERITY_RATE_BY_TIME_SLOT_SQL = rate_table_sql("tranche_horaire")

@@ -16,6 +16,8 @@ ORDERED = [
     ("severity_rate_by_vehicle_count", reports.SEVERITY_RATE_BY_VEHICLE_COUNT_SQL),
     ("severity_rate_by_heavy_vehicle", reports.SEVERITY_RATE_BY_HEAVY_VEHICLE_SQL),
     ("severity_rate_by_weekend", reports.SEVERITY_RATE_BY_WEEKEND_SQL),
+    ("severity_rate_by_speed_limit", reports.SEVERITY_RATE_BY_SPEED_LIMIT_SQL),
+    ("severity_rate_by_collision_type", reports.SEVERITY_RATE_BY_COLLISION_TYPE_SQL),
     ("top_departments_by_severe_count", reports.TOP_DEPARTMENTS_BY_SEVERE_COUNT_SQL),
     ("top_departments_by_rate", reports.TOP_DEPARTMENTS_BY_RATE_SQL),
     ("describe_key_columns", reports.DESCRIBE_KEY_COLUMNS_SQL),
