@@ -1,6 +1,6 @@
 """Command line: run the batch, or one named job, on a folder of accident tables.
 
-    python -m crashlens batch DATA_DIR OUT_DIR [--format csv --suffix -2023]
+    python -m crashlens batch DATA_DIR OUT_DIR [--format csv --suffix -2023] [--rule any_severe]
     python -m crashlens job NAME DATA_DIR [--out PATH] [--show N]
     python -m crashlens list
 
@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("out_dir")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--suffix", default="", help="file name suffix, such as -2023")
+    run.add_argument("--rule", choices=("max_code", "any_severe"), default="max_code",
+                     help="severity label: largest code at most 3, or anyone killed or hospitalised")
     one = sub.add_parser("job", help="run one named job")
     one.add_argument("name")
     one.add_argument("data_dir")
@@ -60,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("crashlens").getOrCreate()
     if args.command == "batch":
         tables_ = load_raw_tables(spark, args.data_dir, fmt=args.format, suffix=args.suffix)
-        result = batch.run_batch(tables_, args.out_dir)
+        result = batch.run_batch(tables_, args.out_dir, rule=args.rule)
         result.metrics.show(truncate=False)
         return 0
     registry = jobs()
