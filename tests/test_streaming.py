@@ -104,3 +104,26 @@ def test_person_stream_reads_csv_files_by_position(spark, small_dir, scratch):
     want = label_severity(person_rollup(usagers))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert want.select(*got.columns).exceptAll(got).count() == 0
+
+
+def test_streams_over_several_micro_batches_in_one_run(spark, small_dir, scratch):
+    staged = os.path.join(scratch, "staged")
+    _split_person_files(spark, small_dir, staged, parts=4)
+    source = os.path.join(staged, "*")
+    accidents = load_raw_tables(spark, small_dir)["caracteristiques"]
+    out, ck = os.path.join(scratch, "rates"), os.path.join(scratch, "ck-rates")
+    stream = persons.person_stream(spark, source, max_files_per_trigger=1)
+    query = persons.start_light_severity(stream, accidents, out, ck)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 4
+    got = rows_of(persons.current_rates(spark, out).toPandas(),
+                  ["lum", "accidents", "severe", "taux_gravite"])
+    want = rows_of(duckdb_frame(LIGHT_SQL, small_dir), ["lum", "accidents", "severe", "taux_gravite"])
+    assert got == want
+    table, ck2 = os.path.join(scratch, "rollup"), os.path.join(scratch, "ck-rollup")
+    stream = persons.person_stream(spark, source, max_files_per_trigger=1)
+    persons.start_person_rollup(stream, table, ck2).awaitTermination()
+    got = persons.latest_rows(spark, table)
+    want = label_severity(person_rollup(load_raw_tables(spark, small_dir)["usagers"]))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    assert want.select(*got.columns).exceptAll(got).count() == 0
