@@ -138,3 +138,15 @@ def test_models_on_odd_rows(spark, odd_dir):
     assert scored.filter(F.col("dep").isNull()).count() == 0
     per_model = {r["model"]: r["count"] for r in scored.groupBy("model").count().collect()}
     assert len(set(per_model.values())) == 1
+
+
+def test_batch_rerun_replaces_every_export(spark, small_dir, scratch):
+    out = os.path.join(scratch, "run")
+    tables = load_raw_tables(spark, small_dir)
+    batch.run_batch(tables, out)
+    first = {r["export_name"]: r["rows"] for r in
+             batch.export_row_counts(batch.read_exports(spark, out)).collect()}
+    batch.run_batch(tables, out)
+    second = {r["export_name"]: r["rows"] for r in
+              batch.export_row_counts(batch.read_exports(spark, out)).collect()}
+    assert first == second
