@@ -38,3 +38,12 @@ def test_dictionary_is_broadcast_only_within_its_bound(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert within.filter("label IS NOT NULL").count() == 5
+
+
+def test_only_scans_with_too_few_partitions_are_spread(spark):
+    from crashlens.sources.readers import spread
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(1000).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread(wide) is wide
