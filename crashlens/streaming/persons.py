@@ -70,9 +70,33 @@ def start_person_rollup(persons: DataFrame, out_dir: str, checkpoint: str,
     return writer.start()
 
 
-def latest_rows(spark: SparkSession, out_dir: str, key: str = "Num_Acc") -> DataFrame:
-    """The current table from batch outputs: per key, the row of the latest batch."""
-    changes = spark.read.parquet(out_dir)
+# Columns of the per-accident person rollup the stream maintains.
+ROLLUP_SCHEMA = ("Num_Acc string, gravite_max int, nb_usagers bigint, nb_tues bigint, "
+                 "nb_hospitalises bigint, nb_blesses_legers bigint, accident_grave int")
+# Columns of the light-condition rate table.
+RATES_SCHEMA = "lum int, accidents bigint, severe bigint, taux_gravite double"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str | None) -> DataFrame | None:
+    """Read a stream's output folder; before any micro-batch wrote it, an empty table."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None if schema is None else spark.createDataFrame([], schema)
+
+
+def latest_rows(spark: SparkSession, out_dir: str, key: str = "Num_Acc",
+                schema: str | None = ROLLUP_SCHEMA) -> DataFrame:
+    """The current table from batch outputs: per key, the row of the latest batch.
+
+    Before the first micro-batch has written anything the table is empty,
+    with the columns of `schema`.
+    """
+    changes = _read_or_empty(spark, out_dir, None)
+    if changes is None:
+        return spark.createDataFrame([], schema)
     cols = [c for c in changes.columns if c not in (key, "batch_id")]
     latest = changes.groupBy(key).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_row"))
@@ -153,6 +177,6 @@ def start_light_severity(persons: DataFrame, accidents: DataFrame, out_dir: str,
 
 def current_rates(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rate table as rewritten by the latest micro-batch, highest rate first."""
-    rates = spark.read.parquet(f"{out_dir.rstrip('/')}/rates")
+    rates = _read_or_empty(spark, f"{out_dir.rstrip('/')}/rates", RATES_SCHEMA)
     return rates.select("lum", "accidents", "severe", "taux_gravite").orderBy(
         F.desc("taux_gravite"), "lum")

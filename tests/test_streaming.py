@@ -127,3 +127,10 @@ def test_streams_over_several_micro_batches_in_one_run(spark, small_dir, scratch
     want = label_severity(person_rollup(load_raw_tables(spark, small_dir)["usagers"]))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert want.select(*got.columns).exceptAll(got).count() == 0
+
+
+def test_readers_before_any_micro_batch_give_empty_tables(spark, scratch):
+    rollup = persons.latest_rows(spark, os.path.join(scratch, "never-written"))
+    assert rollup.count() == 0 and rollup.columns[0] == "Num_Acc"
+    rates = persons.current_rates(spark, os.path.join(scratch, "never-written"))
+    assert rates.count() == 0 and rates.columns == ["lum", "accidents", "severe", "taux_gravite"]
