@@ -48,7 +48,7 @@ def rows_of(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     return [tuple(_norm(r[c]) for c in cols) for _, r in df.iterrows()]
 
 
-def assert_same(spark_df, sql: str, data_dir: str, ordered: bool = False, key_only_order=None):
+def assert_same(spark_df, sql: str, data_dir: str, ordered: bool = False):
     """The Spark result equals the SQL result: same columns, same rows (and order if asked)."""
     got = spark_df.toPandas()
     want = duckdb_frame(sql, data_dir)
