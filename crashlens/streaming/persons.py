@@ -19,9 +19,6 @@ state store provider keeps it off the heap.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,21 +105,30 @@ def latest_rows(spark: SparkSession, out_dir: str, key: str = "Num_Acc",
 FOLDED_SCHEMA = "Num_Acc string, has_grav boolean, above boolean"
 
 
-def fold_persons(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold each Arrow batch of person rows to one row per accident.
+def person_folder(threshold: int = SEVERE_MAX_CODE):
+    """The per-task fold of person rows, as a function for `mapInPandas`.
 
-    A stateless, map-side step: an accident with a very large number of rows
-    in a micro-batch leaves each task as a single row, so the shuffle to the
-    deduplication state moves at most one row per accident and task.
+    Each Arrow batch of (`Num_Acc`, `grav`) rows becomes one row per
+    accident: whether any code is readable and whether any is above
+    `threshold`. It is a stateless, map-side step: an accident with a very
+    large number of rows in a micro-batch leaves each task as a single row,
+    so the shuffle to the deduplication state moves at most one row per
+    accident and task. The function is a closure, which Spark ships to the
+    executors by value, so they need pandas but not this package.
     """
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        grav = pdf.groupby("Num_Acc", sort=False)["grav"]
-        yield pd.DataFrame({
-            "has_grav": grav.count() > 0,
-            "above": grav.max().fillna(SEVERE_MAX_CODE).astype("int64") > SEVERE_MAX_CODE,
-        }).reset_index()
+    def fold(batches):
+        import pandas
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            grav = pdf.groupby("Num_Acc", sort=False)["grav"]
+            yield pandas.DataFrame({
+                "has_grav": grav.count() > 0,
+                "above": grav.max().fillna(threshold).astype("int64") > threshold,
+            }).reset_index()
+
+    return fold
 
 
 def accident_lum(accidents: DataFrame) -> DataFrame:
@@ -141,7 +147,7 @@ def start_light_severity(persons: DataFrame, accidents: DataFrame, out_dir: str,
         severe = accidents with a readable code - accidents with a code above 3,
 
     and each term counts distinct accidents. Person rows are folded per
-    accident within each task (`fold_persons`), turned into at most three
+    accident within each task (`person_folder`), turned into at most three
     (accident, kind) facts (`any`, `grav`, `above`), deduplicated by Spark's
     streaming deduplication (state: at most three keys per accident, in the
     JVM), joined to the fixed accident table for the light condition (rows of
@@ -151,7 +157,7 @@ def start_light_severity(persons: DataFrame, accidents: DataFrame, out_dir: str,
     person rows it gains and in whatever order they arrive.
     """
     typed = persons.select("Num_Acc", lenient_int("grav").alias("grav"))
-    folded = typed.mapInPandas(fold_persons, FOLDED_SCHEMA)
+    folded = typed.mapInPandas(person_folder(), FOLDED_SCHEMA)
     kinds = F.array_compact(F.array(F.lit("any"), F.when(F.col("has_grav"), F.lit("grav")),
                                      F.when(F.col("above"), F.lit("above"))))
     facts = folded.select("Num_Acc", F.explode(kinds).alias("kind")).dropDuplicates(

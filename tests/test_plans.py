@@ -8,7 +8,7 @@ import pandas as pd
 
 from crashlens.operators import aggregates
 from crashlens.plans import inputs, reports, tables
-from crashlens.streaming.persons import fold_persons
+from crashlens.streaming.persons import person_folder
 
 
 @contextlib.contextmanager
@@ -66,7 +66,7 @@ def test_fold_persons_flags_codes_per_accident():
     # Made-up person rows: a large accident, one with only unreadable codes, one with a -1.
     rows = pd.DataFrame({"Num_Acc": ["big"] * 1000 + ["empty", "empty", "minus"],
                          "grav": [3.0] * 999 + [4.0] + [float("nan")] * 2 + [-1.0]})
-    out = next(fold_persons(iter([rows]))).set_index("Num_Acc")
+    out = next(person_folder()(iter([rows]))).set_index("Num_Acc")
     assert len(out) == 3
     assert bool(out.loc["big", "has_grav"]) and bool(out.loc["big", "above"])
     assert not bool(out.loc["empty", "has_grav"]) and not bool(out.loc["empty", "above"])
