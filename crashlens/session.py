@@ -41,22 +41,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Write `df` to the checkpoint folder and return a DataFrame reading it back.
-
-    The returned DataFrame no longer depends on the plan that built `df`:
-    recomputing a lost partition reads the checkpoint instead of replaying
-    the joins, and every later use sees exactly the same rows.
-
-    Adaptive execution may have coalesced a small input into very few
-    partitions; when the checkpoint has fewer than `min_partitions`
-    (default: the session's default parallelism) it is spread evenly over
-    that many and written again, so iterative work such as model training
-    uses every core. Large inputs are never repartitioned.
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` as Parquet under the checkpoint folder and return a DataFrame reading it.
+
+    Later uses read only the columns they need, see exactly the same rows, and
+    recover from a lost executor by reading the files again instead of replaying
+    the plan. The folder is removed when the session's JVM ends.
     """
-    checkpoint_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if saved.rdd.getNumPartitions() < wanted:
-        saved = saved.repartition(wanted).checkpoint(eager=True)
-    return saved
+    spark = df.sparkSession
+    folder = scratch_path(spark, "rows")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
