@@ -52,6 +52,22 @@ def number_rows(rows: DataFrame, group: str, order: list[str], name: str,
             .drop("_slice", "_start", "_inside"))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, by: list[str], key: str = "doc_id",
+                copies: int = 64) -> DataFrame:
+    """Add to each row the columns of its group's only row in `groups`; NULL is a group too.
+
+    The groups' rows are few but may be unlimited in number, so they are not
+    broadcast by force; each is copied, so that the rows of a very large group
+    are dealt over several tasks.
+    """
+    spread = groups.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    spread = spread.withColumnsRenamed({name: f"_{name}" for name in by})
+    condition = F.pmod(F.xxhash64(key), F.lit(copies)) == F.col("_copy")
+    for name in by:
+        condition &= F.col(name).eqNullSafe(F.col(f"_{name}"))
+    return rows.join(spread, condition).drop("_copy", *[f"_{name}" for name in by])
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text: runs of characters other than ASCII white space."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

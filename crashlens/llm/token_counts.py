@@ -110,11 +110,11 @@ def token_count(spark: SparkSession, text: Column, model_file: str,
 
     Special strings inside a text are plain text, and no begin or end token is added.
     """
-    merges = spark.sparkContext.broadcast(read_merges(model_file))
+    merges = spark.sparkContext.broadcast(tuple(read_merges(model_file)))
 
     @F.arrow_udf("long")
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table, known = merges.value, {"": (1, True)}
+        table, known = Merges(*merges.value), {"": (1, True)}
         for texts in text_chunks(columns):
             # A text starts with a space of its own, so one space comes before every element.
             split = [text.replace(SPACE, " ").split(" ") if text else [] for text in texts]
