@@ -208,10 +208,11 @@ def with_spans(docs: DataFrame, length: int) -> DataFrame:
 
     Rows are told apart by doc_id and text, so repeated rows are copies of each other.
     """
-    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
-    runs = materialize(repeated_strings(docs.select("row", "text"), length))
-    listed = runs.groupBy("row").agg(F.collect_set(F.struct("start", "strings")).alias("_runs"))
-    return docs.join(listed, "row", "left").drop("row")
+    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    runs = materialize(repeated_strings(docs.select(F.col("_row").alias("row"), "text"), length))
+    listed = runs.groupBy(F.col("row").alias("_row")).agg(
+        F.collect_set(F.struct("start", "strings")).alias("_runs"))
+    return docs.join(listed, "_row", "left").drop("_row")
 
 
 def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
