@@ -118,12 +118,14 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 4000) -> Langua
     @F.arrow_udf("struct<present: array<int>, counts: array<int>>")
     def ngrams(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_chunks(columns):
-            counts = [count_ngrams(text) for text in texts]
-            present = [np.flatnonzero(c).astype(np.int32) for c in counts]
+            present, counts = [], []
+            for text in texts:
+                all_counts = count_ngrams(text)
+                present.append(np.flatnonzero(all_counts).astype(np.int32))
+                counts.append(all_counts[present[-1]].astype(np.int32))
+            kind = pa.list_(pa.int32())
             yield pa.StructArray.from_arrays(
-                [pa.array(present, pa.list_(pa.int32())),
-                 pa.array([c[p].astype(np.int32) for c, p in zip(counts, present)], pa.list_(pa.int32()))],
-                ["present", "counts"])
+                [pa.array(present, kind), pa.array(counts, kind)], ["present", "counts"])
 
     sample = labelled.withColumn("draw", draw).where(F.col("draw") < shares[F.col("lang")]).select(
         "draw", "lang", ngrams("text").alias("n")).select("draw", "lang", "n.*").toArrow()

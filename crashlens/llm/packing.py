@@ -42,7 +42,7 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte) for byte in kept} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
-def word_encoder(tokenizer_json: str, cached_words: int = 400_000) -> Callable[[str], bytes]:
+def word_encoder(tokenizer_json: str, cached_words: int = 200_000) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
     The vocabulary never joins characters across white space, so each different

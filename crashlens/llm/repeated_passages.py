@@ -30,8 +30,8 @@ from crashlens.llm.inputs import documents, text_chunks
 from crashlens.session import materialize
 
 REACH = 128  # a string's trigger starts in its first REACH bytes
-PART = 8_000  # phrases that are sorted together
-SLICE = 1 << 20  # bytes of a text that are parsed at a time
+PART = 4_000  # phrases that are sorted together
+SLICE = 1 << 19  # bytes of a text that are parsed at a time
 
 
 def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:

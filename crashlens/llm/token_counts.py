@@ -105,7 +105,7 @@ def merge_words(words: list[str], merges: Merges) -> tuple[np.ndarray, np.ndarra
 
 
 def token_count(spark: SparkSession, text: Column, model_file: str,
-                cached_words: int = 500_000) -> Column:
+                cached_words: int = 250_000) -> Column:
     """Number of tokens of a text column; NULL and empty texts have none.
 
     Special strings inside a text are plain text, and no begin or end token is added.
@@ -121,8 +121,8 @@ def token_count(spark: SparkSession, text: Column, model_file: str,
             if len(known) > cached_words:
                 known = {"": (1, True)}
             new = list({word for words in split for word in words}.difference(known))
-            for i in range(0, len(new), 50_000):
-                part = new[i:i + 50_000]
+            for i in range(0, len(new), 20_000):
+                part = new[i:i + 20_000]
                 tokens, alone = merge_words([SPACE + word for word in part], table)
                 known.update(zip(part, zip(tokens.tolist(), alone.tolist())))
             counts = [sum([known[word][0] for word in words]) for words in split]
