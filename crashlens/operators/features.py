@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crashlens.functions.codes import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from crashlens.sources.schemas import EXTRACT_COLUMNS
@@ -27,9 +26,10 @@ def complete_rows(merged: DataFrame) -> DataFrame:
 
     In practice: rows with a location, a typed day and month, and a time
     with readable hour and minute; every other input is defaulted or
-    zero-filled by the merge.
+    zero-filled by the merge. One test per column lets the optimizer drop those
+    that always hold, and with them joins that nothing else needs.
     """
-    return merged.dropna(subset=list(NUMERIC_FEATURES))
+    return merged.where(" AND ".join(f"`{name}` IS NOT NULL" for name in NUMERIC_FEATURES))
 
 
 def viz_extract(merged: DataFrame) -> DataFrame:
@@ -99,16 +99,9 @@ def slot_labels(model: PipelineModel) -> list[str]:
 
 def index_time_slots(merged: DataFrame) -> DataFrame:
     """Slot index of each time slot present, with its number of merged rows."""
-    indexer = index_stage().fit(merged)
-    labels = list(indexer.labelsArray[0])
-    spark = merged.sparkSession
-    mapping = spark.createDataFrame(
-        [(name, float(i)) for i, name in enumerate(labels)],
-        T.StructType([T.StructField("tranche_horaire", T.StringType()),
-                      T.StructField("slot_index", T.DoubleType())]))
     counts = merged.groupBy("tranche_horaire").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(mapping, "tranche_horaire", "inner").select(
-        "tranche_horaire", "rows", "slot_index").orderBy("slot_index")
+    place = F.row_number().over(Window.orderBy(F.desc("rows"), "tranche_horaire")) - 1  # few slots
+    return counts.withColumn("slot_index", place.cast("double")).orderBy("slot_index")
 
 
 def one_hot_time_slots(merged: DataFrame) -> DataFrame:
@@ -131,17 +124,18 @@ def training_table(features: DataFrame) -> DataFrame:
 
 
 def train_test_split(table: DataFrame, method: str = "random", seed: int = 42,
-                     test_fraction: float = 0.2) -> tuple[DataFrame, DataFrame]:
+                     test_fraction: float = 0.2, partitions: int = 64) -> tuple[DataFrame, DataFrame]:
     """Split into (train, test).
 
     `random` sends each row to the test side independently with probability
-    `test_fraction` (Spark's seeded split; exact membership depends on the
-    data layout, so the input should be a materialized table). `key` decides
+    `test_fraction`. Spark draws per partition, so the rows are first dealt by
+    accident number into a fixed number of `partitions`: the sides then depend
+    neither on how the input is laid out nor on the cluster. `key` decides
     by a hash of the accident number, so an accident never straddles both
     sides and repeated runs give identical sides.
     """
     if method == "random":
-        train, test = table.randomSplit([1.0 - test_fraction, test_fraction], seed)
+        train, test = table.repartition(partitions, "Num_Acc").randomSplit([1.0 - test_fraction, test_fraction], seed)
         return train, test
     if method == "key":
         buckets = 1000

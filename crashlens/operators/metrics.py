@@ -52,11 +52,12 @@ def accuracy(scored: DataFrame, label: str = "label", prediction: str = "predict
     ).withColumn("accuracy", _div(F.col("correct"), F.col("rows")))
 
 
-def weighted_metrics_from_counts(counts: DataFrame) -> DataFrame:
+def weighted_metrics_from_counts(counts: DataFrame, *keep: str | Column) -> DataFrame:
     """Precision, recall and F1 averaged over both classes, weighted by true class shares.
 
     A class never predicted has precision 0, and F1 0 when precision and
-    recall are both 0, so the weighted recall equals the accuracy.
+    recall are both 0, so the weighted recall equals the accuracy. Columns in
+    `keep` come first.
     """
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     n = tp + fp + fn + tn
@@ -69,7 +70,7 @@ def weighted_metrics_from_counts(counts: DataFrame) -> DataFrame:
         rec = F.coalesce(_div(correct, true_n), F.lit(0.0))
         f1 = F.coalesce(_harmonic(prec, rec), F.lit(0.0))
         wp, wr, wf = wp + share * prec, wr + share * rec, wf + share * f1
-    return counts.select(wp.alias("weighted_precision"), wr.alias("weighted_recall"),
+    return counts.select(*keep, wp.alias("weighted_precision"), wr.alias("weighted_recall"),
                          wf.alias("weighted_f1"))
 
 
@@ -79,10 +80,10 @@ def weighted_metrics(scored: DataFrame, label: str = "label",
     return weighted_metrics_from_counts(confusion_counts(scored, label, prediction))
 
 
-def severe_class_from_counts(counts: DataFrame) -> DataFrame:
+def severe_class_from_counts(counts: DataFrame, *keep: str | Column) -> DataFrame:
     """Severe-class precision, recall, F1, false-alarm and miss rates, shares, majority accuracy.
 
-    A zero denominator gives NULL.
+    A zero denominator gives NULL. Columns in `keep` come first.
     """
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     n = tp + fp + fn + tn
@@ -91,6 +92,7 @@ def severe_class_from_counts(counts: DataFrame) -> DataFrame:
     share_severe = _div(tp + fn, n)
     share_not = _div(tn + fp, n)
     return counts.select(
+        *keep,
         precision.alias("precision"),
         recall.alias("recall"),
         _harmonic(precision, recall).alias("f1"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashlens.operators.features import FEATURES, LABEL
-from crashlens.operators.metrics import confusion_counts
-from crashlens.sources.schemas import METRICS_SCHEMA, PREDICTION_COLUMNS
+from crashlens.operators.metrics import confusion_counts, weighted_metrics_from_counts
+from crashlens.sources.schemas import PREDICTION_COLUMNS
 
 SEED = 42
 
@@ -64,9 +65,10 @@ MODELS: dict[str, Callable[[], object]] = {
 }
 
 
-def train(name: str, train_df: DataFrame):
-    """Fit the named model on a training table (`features`, `label`)."""
-    return MODELS[name]().fit(train_df)
+def train(name: str, train_df: DataFrame, weight: str | None = None):
+    """Fit the named model on a training table (`features`, `label`, and a `weight` column if named)."""
+    estimator = MODELS[name]()
+    return (estimator.setWeightCol(weight) if weight else estimator).fit(train_df)
 
 
 def class_one_probability(df: DataFrame) -> DataFrame:
@@ -74,47 +76,40 @@ def class_one_probability(df: DataFrame) -> DataFrame:
     return df.withColumn("proba_accident_grave", vector_to_array("probability")[1])
 
 
-def evaluate(scored: DataFrame) -> dict[str, float]:
-    """Accuracy, class-weighted precision, recall and F1, and AUC of scored test rows.
+def evaluate(scored: DataFrame) -> tuple[int, int, int, int, float]:
+    """Confusion cells tp, fp, fn and tn of scored test rows, and the exact area under the ROC curve."""
+    scored = scored.select("label", "prediction", "rawPrediction").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cells = confusion_counts(scored).first()
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                            metricName="areaUnderROC", numBins=0).evaluate(scored)
+    finally:
+        scored.unpersist()
+    return (*cells, float(auc))
 
-    A class never predicted has precision 0, so the weighted recall equals
-    the accuracy. The AUC ranks rows by the model's raw score.
-    """
-    c = confusion_counts(scored).first()
-    tp, fp, fn, tn = (int(c[k]) for k in ("tp", "fp", "fn", "tn"))
-    n = tp + fp + fn + tn
-
-    def ratio(a: float, b: float) -> float:
-        return a / b if b else 0.0
-
-    precision = recall = f1 = 0.0
-    for true_n, pred_n, correct in ((tp + fn, tp + fp, tp), (tn + fp, tn + fn, tn)):
-        share = ratio(true_n, n)
-        p, r = ratio(correct, pred_n), ratio(correct, true_n)
-        precision += share * p
-        recall += share * r
-        f1 += share * (ratio(2 * p * r, p + r))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(scored)
-    return {"accuracy": ratio(tp + tn, n), "precision": precision, "recall": recall, "f1": f1,
-            "auc": float(auc)}
-
-
-def compare_models(train_df: DataFrame, test_df: DataFrame,
-                   names: tuple[str, ...] = tuple(MODELS)) -> tuple[dict, DataFrame]:
-    """Train each model on one split and evaluate it on the test side.
-
-    Returns the fitted models by name and the metrics table (`model,
-    accuracy, precision, recall, f1, auc`, one row per model in order).
+
+def compare_models(train_df: DataFrame, test_df: DataFrame, names: tuple[str, ...] = tuple(MODELS),
+                   weight: str | None = None) -> tuple[dict, DataFrame]:
+    """Train each model on one split and count its test errors.
+
+    Returns the fitted models by name and one row per model: `model, tp, fp, fn,
+    tn, auc`. `weight` names a column with the weight of each training row.
     """
     fitted, rows = {}, []
     for name in names:
-        model = train(name, train_df)
-        fitted[name] = model
-        m = evaluate(model.transform(test_df))
-        rows.append((name, m["accuracy"], m["precision"], m["recall"], m["f1"], m["auc"]))
-    spark = train_df.sparkSession
-    return fitted, spark.createDataFrame(rows, METRICS_SCHEMA)
+        fitted[name] = train(name, train_df, weight)
+        rows.append((name, *evaluate(fitted[name].transform(test_df))))
+    return fitted, train_df.sparkSession.createDataFrame(
+        rows, "model string, tp bigint, fp bigint, fn bigint, tn bigint, auc double")
+
+
+def comparison_metrics(errors: DataFrame) -> DataFrame:
+    """`model, accuracy, precision, recall, f1, auc` of compared models, averaged over both classes."""
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    accuracy = F.coalesce(F.try_divide(tp + tn, tp + fp + fn + tn), F.lit(0.0))
+    averages = weighted_metrics_from_counts(errors, "model", accuracy.alias("accuracy"), "auc")
+    return averages.select("model", "accuracy", F.col("weighted_precision").alias("precision"),
+                           F.col("weighted_recall").alias("recall"), F.col("weighted_f1").alias("f1"), "auc")
 
 
 def feature_importances(model: RandomForestClassificationModel, names: list[str],

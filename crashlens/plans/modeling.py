@@ -169,31 +169,42 @@ def forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare(p: PreparedSplit) -> tuple[dict, DataFrame, DataFrame]:
-    """Train and evaluate the three models; also count the training side per class.
+    """Train the three models and count their test errors; also count the training side per class.
 
-    The training side is kept in memory (spilling to disk) while the three
-    models read it; a lost block is recomputed from the checkpointed input,
-    which gives the same rows.
+    Both sides are kept in memory (spilling to disk) while the models read them;
+    a lost block is recomputed from the written input, which gives the same rows.
     """
     train = p.train.persist(StorageLevel.MEMORY_AND_DISK)
+    test = p.test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted, metrics = models.compare_models(train, p.test)
+        fitted, errors = models.compare_models(train, test)
         # One row per class (two), read back so the table outlives the cached split.
         counts = train.groupBy(F.col("label").cast("int").alias("label")).agg(
             F.count(F.lit(1)).alias("rows")).collect()
     finally:
         train.unpersist()
-    spark = p.train.sparkSession
-    class_counts = spark.createDataFrame([(r["label"], r["rows"]) for r in counts],
-                                         "label int, rows bigint")
-    return fitted, metrics, class_counts
-
-
-def score_all(fitted: dict, p: PreparedSplit) -> DataFrame:
-    """Every model applied to every complete row with a department, as one long table."""
-    rows = models.scoring_input(p.features)
-    out = None
-    for name, model in fitted.items():
-        scored = models.score_accidents(model, rows).select(F.lit(name).alias("model"), "*")
-        out = scored if out is None else out.unionByName(scored)
-    return out
+        test.unpersist()
+    class_counts = p.train.sparkSession.createDataFrame(
+        [(r["label"], r["rows"]) for r in counts], "label int, rows bigint")
+    return fitted, errors, class_counts
+
+
+def train_class_weighted_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model trained with and without equal weight of both classes, compared on one test side."""
+    p = _prepared(spark, data_dir)
+    train = p.train.persist(StorageLevel.MEMORY_AND_DISK)
+    test = p.test.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = dict(train.groupBy("label").count().collect())
+        weight = F.lit(1.0)
+        for label, rows in counts.items():
+            weight = F.when(F.col("label") == label, sum(counts.values()) / (2 * rows)).otherwise(weight)
+        _, plain = models.compare_models(train, test)
+        _, weighted = models.compare_models(train.withColumn("weight", weight), test, weight="weight")
+    finally:
+        train.unpersist()
+        test.unpersist()
+    errors = plain.withColumn("weighted", F.lit(False)).union(weighted.withColumn("weighted", F.lit(True)))
+    accuracy = F.expr("try_divide(tp + tn, tp + fp + fn + tn)").alias("accuracy")
+    return metrics.severe_class_from_counts(errors, "model", "weighted", accuracy, "auc").select(
+        "model", "weighted", "accuracy", "precision", "recall", "f1", "auc")

@@ -62,28 +62,13 @@ def read_parquet_text(spark: SparkSession, path: str,
     return bound.select(*projected)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the session has cores.
-
-    A table stored as one unsplittable file (one Parquet row group, say) is
-    read by a single task, which would then also run all of its cleaning.
-    Such a scan is redistributed round-robin over `min_partitions` (default:
-    the default parallelism). A large input, already split into many
-    partitions, is returned unchanged.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
-        return df.repartition(wanted)
-    return df
-
-
 def read_text_table(spark: SparkSession, path: str, columns: tuple[str, ...] | list[str],
                     fmt: str = "parquet") -> DataFrame:
-    """Read one all-text table in `csv` or `parquet` format, spread over the session's cores."""
+    """Read one all-text table in `csv` or `parquet` format."""
     if fmt == "csv":
-        return spread(read_csv_text(spark, path, columns))
+        return read_csv_text(spark, path, columns)
     if fmt == "parquet":
-        return spread(read_parquet_text(spark, path, columns))
+        return read_parquet_text(spark, path, columns)
     raise ValueError(f"unsupported format: {fmt!r}")
 
 
@@ -127,11 +112,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet",
 
 
 def load_code_labels(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    """The display-label table: factor, code (as text) and label.
-
-    It is a small dictionary of a fixed size, so it is read as it is stored,
-    without spreading.
-    """
+    """The display-label table: factor, code (as text) and label."""
     path = table_path(data_dir, LABEL_TABLE, fmt)
     if fmt == "csv":
         return read_csv_text(spark, path, LABEL_COLUMNS)
@@ -142,9 +123,11 @@ def scan_results(spark: SparkSession, path: str, schema: T.StructType | None = N
     """Read an export folder back: every part file, `;`-separated, with a header.
 
     With a schema the columns keep their exported types (so a department code
-    such as `01` keeps its leading zero); without one the types are inferred.
+    such as `01` keeps its leading zero); without one the types are inferred. Quoted
+    empty text comes back as empty text and an empty field as NULL, because the
+    character that would stand for NULL is never written.
     """
-    reader = spark.read.option("sep", ";").option("header", True)
+    reader = spark.read.option("sep", ";").option("header", True).option("nullValue", "\u0001")
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)

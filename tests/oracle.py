@@ -30,6 +30,8 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, pd.Timestamp):
+        return v.date() if v == v.normalize() else v
     if isinstance(v, (int,)) and not isinstance(v, bool):
         return int(v)
     try:

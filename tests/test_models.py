@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -57,8 +58,8 @@ def test_feature_vector_is_35_wide_with_slot_names(prepared):
 
 
 def test_metrics_are_valid_and_models_find_the_signal(compared):
-    _, metrics, class_counts = compared
-    rows = {r["model"]: r for r in metrics.collect()}
+    _, errors, class_counts = compared
+    rows = {r["model"]: r for r in models.comparison_metrics(errors).collect()}
     assert list(rows) == ["RandomForest", "LogisticRegression", "DecisionTree"]
     for r in rows.values():
         for k in ("accuracy", "precision", "recall", "f1", "auc"):
@@ -127,17 +128,18 @@ def test_missing_required_export_stops_the_read(spark, scratch):
 
 def test_models_on_odd_rows(spark, odd_dir):
     p = modeling.prepare(inputs.merged(spark, odd_dir))
-    fitted, metrics, class_counts = modeling.compare(p)
-    rows = metrics.collect()
+    fitted, errors, class_counts = modeling.compare(p)
+    rows = models.comparison_metrics(errors).collect()
     assert [r["model"] for r in rows] == ["RandomForest", "LogisticRegression", "DecisionTree"]
     for r in rows:
         assert all(0.0 <= r[k] <= 1.0 for k in ("accuracy", "precision", "recall", "f1", "auc"))
     total = sum(r["rows"] for r in class_counts.collect())
     assert total == p.train.count()
-    scored = modeling.score_all(fitted, p)
-    assert scored.filter(F.col("dep").isNull()).count() == 0
-    per_model = {r["model"]: r["count"] for r in scored.groupBy("model").count().collect()}
-    assert len(set(per_model.values())) == 1
+    for row in errors.collect():
+        scored = fitted[row["model"]].transform(p.test)
+        assert row["tp"] == scored.filter("label = 1 AND prediction = 1").count()
+        assert row["fn"] == scored.filter("label = 1 AND prediction = 0").count()
+        assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == p.test.count()
 
 
 def test_batch_rerun_replaces_every_export(spark, small_dir, scratch):
@@ -150,3 +152,29 @@ def test_batch_rerun_replaces_every_export(spark, small_dir, scratch):
     second = {r["export_name"]: r["rows"] for r in
               batch.export_row_counts(batch.read_exports(spark, out)).collect()}
     assert first == second
+
+
+def test_random_split_does_not_depend_on_the_layout(prepared):
+    table = feat.training_table(prepared.features)
+    sides = [feat.train_test_split(table.repartition(n))[1].select("Num_Acc") for n in (3, 9)]
+    assert sides[0].exceptAll(sides[1]).count() == 0 == sides[1].exceptAll(sides[0]).count()
+
+
+def test_area_under_the_curve_is_exact_for_many_scores(spark):
+    from crashlens.operators.metrics import roc_auc
+    from pyspark.ml.linalg import Vectors
+    rng = random.Random(4)  # invented scores
+    rows = [(float(rng.random() < 0.3), rng.random()) for _ in range(5000)]
+    scored = spark.createDataFrame([(label, 0.0, Vectors.dense(-x - label / 5, x + label / 5), x + label / 5)
+                                    for label, x in rows], ["label", "prediction", "rawPrediction", "score"])
+    assert models.evaluate(scored)[-1] == pytest.approx(roc_auc(scored, score="score").first()["auc"], abs=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_exports_come_back_unchanged(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    merged = inputs.merged(spark, data_dir)
+    for back, source in ((batch.clean_merge_export(spark, data_dir), merged),
+                         (batch.viz_extract_export(spark, data_dir), feat.viz_extract(merged))):
+        source = source.select(back.columns)
+        assert back.exceptAll(source).count() == 0 == source.exceptAll(back).count()

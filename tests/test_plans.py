@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import contextlib
 
 import pandas as pd
@@ -32,11 +34,10 @@ def _plan(df) -> str:
 def test_merge_shuffles_each_input_once(spark, mid_dir):
     with large_table_planning(spark):
         plan = _plan(aggregates.severity_rates_long(inputs.merged(spark, mid_dir)))
-    # One hash exchange per input on the accident number, one for the factor rates; small
-    # single-file test inputs are also spread round-robin right after their scan.
+    # One hash exchange per input on the accident number, one for the factor rates.
     assert plan.count("Exchange hashpartitioning(Num_Acc") == 4
     assert plan.count("Exchange hashpartitioning") == 5
-    assert plan.count("Exchange") - plan.count("RoundRobinPartitioning") == 5
+    assert plan.count("Exchange") == 5
     assert plan.count("SortMergeJoin") == 3
     assert "Expand" in plan
 
@@ -71,3 +72,9 @@ def test_fold_persons_flags_codes_per_accident():
     assert bool(out.loc["big", "has_grav"]) and bool(out.loc["big", "above"])
     assert not bool(out.loc["empty", "has_grav"]) and not bool(out.loc["empty", "above"])
     assert bool(out.loc["minus", "has_grav"]) and not bool(out.loc["minus", "above"])
+
+
+@pytest.mark.parametrize("factor", ["atm", "catr", "tranche_horaire", "lum"])
+def test_extract_rates_of_one_factor_skip_the_vehicle_table(spark, mid_dir, factor):
+    rates = aggregates.severity_rate_table(inputs.extract(spark, mid_dir), factor)
+    assert "vehicules.parquet" not in _plan(rates)

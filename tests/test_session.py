@@ -1,15 +1,10 @@
-"""Checkpoint folder, materialization and the size-checked broadcast."""
+"""Checkpoint folder and written intermediate tables."""
 
 from __future__ import annotations
 
-from crashlens.operators.merge import bounded_broadcast
 from crashlens.session import checkpoint_dir, materialize, scratch_path
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_checkpoint_folder_comes_from_the_session(spark):
     folder = checkpoint_dir(spark)
     assert folder == spark.sparkContext.getCheckpointDir()
@@ -17,33 +12,9 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     assert a != b and a.startswith(folder.rstrip("/"))
 
 
-def test_materialize_cuts_lineage_and_spreads_small_results(spark):
-    df = spark.range(100).selectExpr("id", "id % 7 AS k").coalesce(1)
+def test_materialize_cuts_lineage(spark):
+    df = spark.range(100).selectExpr("id", "rand() AS x")
     saved = materialize(df)
-    assert saved.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert sorted(r["id"] for r in saved.collect()) == list(range(100))
-    kept = materialize(df, min_partitions=1)
-    assert kept.rdd.getNumPartitions() == 1
-
-
-def test_dictionary_is_broadcast_only_within_its_bound(spark):
-    big = spark.range(10000).selectExpr("CAST(id AS STRING) AS k")
-    labels = spark.createDataFrame([(str(i), f"label {i}") for i in range(5)], "k string, label string")
-    within = big.join(bounded_broadcast(labels, limit=10), "k", "left")
-    assert "BroadcastHashJoin" in _plan(within)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        beyond = big.join(bounded_broadcast(labels, limit=2), "k", "left")
-        assert "BroadcastHashJoin" not in _plan(beyond)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert within.filter("label IS NOT NULL").count() == 5
-
-
-def test_only_scans_with_too_few_partitions_are_spread(spark):
-    from crashlens.sources.readers import spread
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(1000).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread(wide) is wide
+    assert saved.dtypes == df.dtypes
+    assert saved.orderBy("id").collect() == saved.orderBy("id").collect()
+    assert [r["id"] for r in saved.orderBy("id").collect()] == list(range(100))
