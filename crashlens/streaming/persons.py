@@ -5,11 +5,12 @@ schema and keep their progress in a checkpoint folder: a restart after a
 stop resumes from the last committed micro-batch, so no file is lost or
 counted twice.
 
-Outputs are idempotent: the person rollup writes each micro-batch's changed
-rows to a folder named after the batch id, overwriting it, and readers take
-per accident the row of the latest batch (`latest_rows`); the light rate
-table is small and rewritten whole by every micro-batch. A batch replayed
-after a failure therefore writes the same rows again.
+Outputs are idempotent and can be read at any time: each micro-batch writes to
+a folder named after its batch id, a batch replayed after a failure writes the
+same rows again, and readers use only folders that were written to their end.
+The light rate table is small and written whole by every micro-batch. The
+person rollup writes the accidents that changed and, every few batches, a
+snapshot of the whole table, so that reading it does not take its whole history.
 
 State lives in Spark's state store in the JVM (one aggregate per accident
 for the rollup, at most three deduplication keys per accident for the light
@@ -46,22 +47,33 @@ def person_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     raise ValueError(f"unsupported format: {fmt!r}")
 
 
-def _batch_writer(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
-    return write
+def complete_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the micro-batches whose output under `folder` was written to its end, in order."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/_SUCCESS")
+    files = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(int(file.getPath().getParent().getName().split("=")[1]) for file in files or ())
 
 
 def start_person_rollup(persons: DataFrame, out_dir: str, checkpoint: str,
-                        available_now: bool = True):
+                        available_now: bool = True, snapshot_every: int = 20):
     """Start the incremental per-accident person rollup; returns the running query.
 
     The rollup is Spark's stateful streaming aggregation in update mode: each
     micro-batch emits the accidents whose counts changed, with their new
-    totals, and the sink writes them under `out_dir/batch_id=<id>`.
+    totals, and the sink writes them under `out_dir/changes`. Every
+    `snapshot_every` batches it also writes the table as it was before the
+    batch under `out_dir/snapshots`.
     """
+    root = out_dir.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+        if batch_id and batch_id % snapshot_every == 0:
+            latest_rows(batch.sparkSession, root, before=batch_id).write.mode("overwrite").parquet(
+                f"{root}/snapshots/batch_id={batch_id}")
+
     rollup = label_severity(person_rollup(persons))
-    writer = (rollup.writeStream.outputMode("update").foreachBatch(_batch_writer(out_dir))
+    writer = (rollup.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -74,30 +86,26 @@ ROLLUP_SCHEMA = ("Num_Acc string, gravite_max int, nb_usagers bigint, nb_tues bi
 RATES_SCHEMA = "lum int, accidents bigint, severe bigint, taux_gravite double"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str | None) -> DataFrame | None:
-    """Read a stream's output folder; before any micro-batch wrote it, an empty table."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return None if schema is None else spark.createDataFrame([], schema)
-
+def latest_rows(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The current person rollup: per accident, the row of the latest micro-batch that changed it.
 
-def latest_rows(spark: SparkSession, out_dir: str, key: str = "Num_Acc",
-                schema: str | None = ROLLUP_SCHEMA) -> DataFrame:
-    """The current table from batch outputs: per key, the row of the latest batch.
-
-    Before the first micro-batch has written anything the table is empty,
-    with the columns of `schema`.
+    Reads the newest snapshot and the changes since. `before` gives the table as
+    it was before that micro-batch. Without any finished batch it is empty.
     """
-    changes = _read_or_empty(spark, out_dir, None)
-    if changes is None:
-        return spark.createDataFrame([], schema)
-    cols = [c for c in changes.columns if c not in (key, "batch_id")]
-    latest = changes.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    root = out_dir.rstrip("/")
+    snapshots, changes = (
+        [batch for batch in complete_batches(spark, f"{root}/{kind}") if before is None or batch < before]
+        for kind in ("snapshots", "changes"))
+    rows = spark.createDataFrame([], f"{ROLLUP_SCHEMA}, batch_id int")
+    if snapshots:
+        changes = [batch for batch in changes if batch >= snapshots[-1]]
+        rows = spark.read.parquet(f"{root}/snapshots/batch_id={snapshots[-1]}").withColumn("batch_id", F.lit(-1))
+    if changes:
+        rows = rows.unionByName(spark.read.option("basePath", f"{root}/changes").parquet(
+            *[f"{root}/changes/batch_id={batch}" for batch in changes]))
+    values = [name for name in rows.columns if name not in ("Num_Acc", "batch_id")]
+    return rows.groupBy("Num_Acc").agg(F.max_by(F.struct(*values), "batch_id").alias("row")).select(
+        "Num_Acc", "row.*")
 
 
 # Person rows folded per accident inside one map task: whether any row has a readable
@@ -152,8 +160,8 @@ def start_light_severity(persons: DataFrame, accidents: DataFrame, out_dir: str,
     streaming deduplication (state: at most three keys per accident, in the
     JVM), joined to the fixed accident table for the light condition (rows of
     unknown accidents drop out) and counted per light condition. Each
-    micro-batch rewrites the whole rate table, one row per light condition,
-    under `out_dir/rates`. Every accident is counted once, however many
+    micro-batch writes the whole rate table, one row per light condition, to
+    its own folder under `out_dir/rates`. Every accident is counted once, however many
     person rows it gains and in whatever order they arrive.
     """
     typed = persons.select("Num_Acc", lenient_int("grav").alias("grav"))
@@ -173,7 +181,7 @@ def start_light_severity(persons: DataFrame, accidents: DataFrame, out_dir: str,
     root = out_dir.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/rates")
+        batch.write.mode("overwrite").parquet(f"{root}/rates/batch_id={batch_id}")
 
     writer = (rates.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -182,7 +190,10 @@ def start_light_severity(persons: DataFrame, accidents: DataFrame, out_dir: str,
 
 
 def current_rates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The rate table as rewritten by the latest micro-batch, highest rate first."""
-    rates = _read_or_empty(spark, f"{out_dir.rstrip('/')}/rates", RATES_SCHEMA)
+    """The rate table of the latest finished micro-batch, highest rate first; empty before the first."""
+    root = f"{out_dir.rstrip('/')}/rates"
+    batches = complete_batches(spark, root)
+    rates = spark.read.parquet(f"{root}/batch_id={batches[-1]}") if batches else spark.createDataFrame(
+        [], RATES_SCHEMA)
     return rates.select("lum", "accidents", "severe", "taux_gravite").orderBy(
         F.desc("taux_gravite"), "lum")

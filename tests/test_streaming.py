@@ -122,13 +122,30 @@ def test_streams_over_several_micro_batches_in_one_run(spark, small_dir, scratch
     assert got == want
     table, ck2 = os.path.join(scratch, "rollup"), os.path.join(scratch, "ck-rollup")
     stream = persons.person_stream(spark, source, max_files_per_trigger=1)
-    persons.start_person_rollup(stream, table, ck2).awaitTermination()
+    persons.start_person_rollup(stream, table, ck2, snapshot_every=2).awaitTermination()
+    assert persons.complete_batches(spark, f"{table}/snapshots") == [2]
     got = persons.latest_rows(spark, table)
     want = label_severity(person_rollup(load_raw_tables(spark, small_dir)["usagers"]))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert want.select(*got.columns).exceptAll(got).count() == 0
 
 
+def test_a_half_written_batch_leaves_the_last_good_result(spark, small_dir, scratch):
+    source = os.path.join(scratch, "incoming")
+    _split_person_files(spark, small_dir, source, parts=1)
+    accidents = load_raw_tables(spark, small_dir)["caracteristiques"]
+    rates, table = os.path.join(scratch, "rates"), os.path.join(scratch, "table")
+    stream = persons.person_stream(spark, os.path.join(source, "*"))
+    persons.start_light_severity(stream, accidents, rates, f"{scratch}/ck-rates").awaitTermination()
+    persons.start_person_rollup(stream, table, f"{scratch}/ck-table").awaitTermination()
+    before = persons.current_rates(spark, rates).collect(), persons.latest_rows(spark, table).count()
+    for folder in (f"{rates}/rates", f"{table}/changes", f"{table}/snapshots"):
+        os.makedirs(f"{folder}/batch_id=7")
+        with open(f"{folder}/batch_id=7/part-0.parquet", "wb") as file:
+            file.write(b"cut off")  # made up: a file whose writer stopped
+    assert (persons.current_rates(spark, rates).collect(), persons.latest_rows(spark, table).count()) == before
+
+
 def test_readers_before_any_micro_batch_give_empty_tables(spark, scratch):
     rollup = persons.latest_rows(spark, os.path.join(scratch, "never-written"))
     assert rollup.count() == 0 and rollup.columns[0] == "Num_Acc"
