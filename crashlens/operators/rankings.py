@@ -82,38 +82,30 @@ def preview_rows(df: DataFrame, table_name: str, n: int = 5, key: str = "Num_Acc
                       "Num_Acc", "row_text")
 
 
-def factor_rates(rates: DataFrame, factor: str, value_type: str | None = None) -> DataFrame:
-    """The rows of one factor from a long rate table, ranked (`rank` 1 = highest rate).
+def rank_values(rates: DataFrame) -> DataFrame:
+    """Rank each factor's values in a long rate table (`rank` 1 = highest rate).
 
-    Ties in the rate go to the value, ascending; a numeric factor is compared
-    as a number when `value_type` is given.
+    Ties in the rate go to the value, compared as a number when it reads as
+    one and as text otherwise.
     """
-    rows = rates.filter(F.col("factor") == factor)
-    v = F.col("value").try_cast(value_type) if value_type else F.col("value")
-    w = Window.partitionBy("factor").orderBy(F.desc("taux_gravite"), v.asc_nulls_last())
-    return rows.withColumn("rank", F.row_number().over(w).cast("int"))
+    w = Window.partitionBy("factor").orderBy(
+        F.desc("taux_gravite"), F.col("value").try_cast("double").asc_nulls_last(),
+        F.col("value").asc_nulls_last())
+    return rates.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def rank_long_rates(rates: DataFrame,
                     factor_order: tuple[str, ...] | list[str] = RATE_FACTORS) -> DataFrame:
-    """Rank each factor's rows of a long rate table and order factors as given.
-
-    Adds `rank` (1 = highest rate; ties by the value, numerically when it
-    reads as a number, then as text).
-    """
+    """A long rate table with the `rank` of each value, factors in the given order."""
     pos = F.array_position(F.array(*[F.lit(f) for f in factor_order]), F.col("factor"))
-    w = Window.partitionBy("factor").orderBy(
-        F.desc("taux_gravite"), F.col("value").try_cast("double").asc_nulls_last(),
-        F.col("value").asc_nulls_last())
-    return (rates.withColumn("rank", F.row_number().over(w).cast("int"))
-            .orderBy(pos, "rank")
-            .select("factor", "rank", *[c for c in rates.columns if c != "factor"]))
+    return rank_values(rates).orderBy(pos, "rank").select(
+        "factor", "rank", *[c for c in rates.columns if c != "factor"])
 
 
 def top_factor_values(rates: DataFrame, factor: str, k: int = 5,
                       value_type: str = "int") -> DataFrame:
     """The `k` values of a factor with the highest rate, with their label and counts."""
-    ranked = factor_rates(rates, factor, value_type).filter(F.col("rank") <= k)
+    ranked = rank_values(rates).filter((F.col("factor") == factor) & (F.col("rank") <= k))
     return ranked.select(
         F.col("value").try_cast(value_type).alias(factor), "label", "total", "graves",
         "taux_gravite", "rank",
@@ -143,18 +135,6 @@ def vehicle_count_profile(rates: DataFrame, max_count: int = 5) -> DataFrame:
     )
 
 
-def rank_all(rates: DataFrame) -> DataFrame:
-    """Rank every factor's rows of a long rate table at once (`rank` 1 = highest rate).
-
-    Ties in the rate go to the value, compared as a number when it reads as
-    one and as text otherwise.
-    """
-    w = Window.partitionBy("factor").orderBy(
-        F.desc("taux_gravite"), F.col("value").try_cast("double").asc_nulls_last(),
-        F.col("value").asc_nulls_last())
-    return rates.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
 def select_picks(rates: DataFrame, picks: list[tuple[str, int | None, str | None]]) -> DataFrame:
     """The rows named by `picks`, each (factor, rank, value), with `_i` its position in the list.
 
@@ -162,7 +142,7 @@ def select_picks(rates: DataFrame, picks: list[tuple[str, int | None, str | None
     factors and one filter serve every pick, and a pick that matches no row
     is simply absent.
     """
-    ranked = rank_all(rates)
+    ranked = rank_values(rates)
     conds = []
     for factor, rank, value in picks:
         c = F.col("factor") == factor
@@ -188,11 +168,15 @@ def headline_factors(rates: DataFrame) -> DataFrame:
                          "taux_gravite").orderBy("position")
 
 
+# The closing insights: riskiest weather, the two area types, riskiest slot and vehicle count.
+INSIGHTS: list[tuple[str, int | None, str | None]] = [
+    ("atm", 1, None), ("agg", 1, None), ("agg", 2, None), ("tranche_horaire", 1, None), ("nb_vehicules", 1, None)]
+
+
 def key_insights(rates: DataFrame) -> DataFrame:
-    """The closing insights: riskiest weather, the two area types, riskiest slot and vehicle count."""
-    picked = select_picks(rates, [("atm", 1, None), ("agg", 1, None), ("agg", 2, None),
-                                  ("tranche_horaire", 1, None), ("nb_vehicules", 1, None)])
-    return picked.orderBy("_i").select("factor", "rank", "value", "label", "taux_gravite")
+    """The rows of `INSIGHTS`, in that order."""
+    return select_picks(rates, INSIGHTS).orderBy("_i").select(
+        "factor", "rank", "value", "label", "taux_gravite")
 
 
 # The dashboard's risk factors: (factor, rank, value, category), in chart order.
@@ -248,29 +232,25 @@ def band(rate: F.Column, chart: str) -> F.Column:
 def risk_bands(rates: DataFrame, top_k: int = 5) -> DataFrame:
     """Band every rate row the dashboard colours: light, top weather, top roads, slots, ranking.
 
-    Columns: `chart, factor, value, label, taux_gravite, band`. A slot
-    without rows has no rate and a NULL band.
+    Columns: `chart, factor, value, label, taux_gravite, band, position`, the last
+    in each chart's own order: by falling rate, slots by the day, the ranking by
+    rising rate. A slot without rows has no rate and a NULL band.
     """
-    light = rates.filter(F.col("factor") == "lum").select(
-        F.lit("light").alias("chart"), "factor", "value", "label", "taux_gravite")
-    weather = factor_rates(rates, "atm", "int").filter(F.col("rank") <= top_k).select(
-        F.lit("weather").alias("chart"), "factor", "value", "label", "taux_gravite")
-    road = factor_rates(rates, "catr", "int").filter(F.col("rank") <= top_k).select(
-        F.lit("road").alias("chart"), "factor", "value", "label", "taux_gravite")
+    top = F.col("rank") <= top_k
+    chart = (F.when(F.col("factor") == "lum", "light").when((F.col("factor") == "atm") & top, "weather")
+             .when((F.col("factor") == "catr") & top, "road"))
+    columns = ["chart", "factor", "value", "label", "taux_gravite", "position"]
+    ranked = rank_values(rates).withColumn("chart", chart).where("chart IS NOT NULL").withColumnRenamed(
+        "rank", "position").select(columns)
     slots = time_slot_profile(rates).select(
         F.lit("time_slot").alias("chart"), F.lit("tranche_horaire").alias("factor"),
         F.col("tranche_horaire").alias("value"), F.lit(None).cast("string").alias("label"),
-        "taux_gravite")
-    ranking = risk_factor_ranking(rates).select(
-        F.lit("ranking").alias("chart"), "factor", "value", "label", "taux_gravite")
-    parts = [(light, "light"), (weather, "weather"), (road, "road"), (slots, "time_slot"),
-             (ranking, "ranking")]
-    out = None
-    for df, chart in parts:
-        banded = df.withColumn(
-            "band", F.when(F.col("taux_gravite").isNotNull(), band(F.col("taux_gravite"), chart)))
-        out = banded if out is None else out.unionByName(banded)
-    return out
+        "taux_gravite", "position")
+    ranking = risk_factor_ranking(rates).withColumn("chart", F.lit("ranking")).select(columns)
+    rate = F.col("taux_gravite")
+    bands = F.coalesce(*[F.when((F.col("chart") == name) & rate.isNotNull(), band(rate, name))
+                         for name in (*RISK_BANDS, "ranking")])
+    return ranked.union(slots).union(ranking).select(*columns[:-1], bands.alias("band"), "position")
 
 
 def best_model(metrics: DataFrame, order: tuple[str, ...] = ("RandomForest", "LogisticRegression",

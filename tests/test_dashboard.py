@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
-from crashlens.plans import dashboard
+from crashlens.plans import batch, dashboard, inputs, reports
 from tests.oracle import assert_same
 
 CASES = [
@@ -51,3 +53,44 @@ def test_risk_ranking_ascending_and_bands(spark, mid_dir):
         if r["chart"] == "time_slot" and r["taux_gravite"] is not None:
             t = r["taux_gravite"]
             assert r["band"] == ("high" if t > 30 else "medium" if t > 27 else "low")
+
+
+def rate_by(rows, factor):
+    """Severity rate of each value of a pandas column, rounded halves up."""
+    return {str(value): math.floor(share * 10000 + 0.5) / 100
+            for value, share in (rows.groupby(factor)["accident_grave"].mean()).items()}
+
+
+def test_dashboard_report_and_summary_values(spark, mid_dir):
+    extract = inputs.extract(spark, mid_dir).cache()
+    # Made-up metrics: only the best accuracy matters here.
+    metrics = spark.createDataFrame([("RandomForest", 0.5), ("DecisionTree", 0.75)], "model string, accuracy double")
+    tables = batch.dashboard_tables(extract, metrics, inputs.labels(spark, mid_dir))
+    sections = {}
+    for row in batch.stack_dashboard(tables).collect():
+        sections.setdefault(row.section, {})[row.item] = row
+    assert set(sections) == {"risk_bands:light", "risk_bands:weather", "risk_bands:road", "risk_bands:time_slot",
+                             "risk_bands:ranking", "headline", "insights", "best_model", "vehicle_counts", "summary"}
+    for rows in sections.values():
+        assert sorted(rows) == list(range(1, len(rows) + 1))
+    rows = extract.toPandas()
+    weather, area = rate_by(rows, "atm"), rate_by(rows, "agg")
+    assert [sections["risk_bands:time_slot"][i].value for i in (1, 8)] == ["nuit", "inconnu"]
+    assert sections["headline"][1].taux_gravite == pytest.approx(max(weather.values()), abs=0.011)
+    assert [sections["insights"][i].factor for i in range(1, 6)] == ["atm", "agg", "agg", "tranche_horaire", "nb_vehicules"]
+    assert (sections["best_model"][1].value, sections["best_model"][1].accuracy_pct) == ("DecisionTree", 75.0)
+    summary = sections["summary"]
+    assert summary[1].extract_rows == len(rows)
+    assert summary[1].severe_pct == pytest.approx(rows["accident_grave"].mean() * 100)
+    assert summary[2].taux_gravite == pytest.approx(max(area.values()), abs=0.011)
+    kpis = tables["summary"].first()
+    assert (kpis.extract_rows, kpis.best_model, kpis.best_accuracy_pct) == (len(rows), "DecisionTree", 75.0)
+    assert kpis.top_weather_rate == pytest.approx(max(weather.values()), abs=0.011)
+
+
+def test_severity_factor_report_values(spark, mid_dir):
+    merged = inputs.merged(spark, mid_dir).select("lum", "agg", "weekend", "accident_grave").toPandas()
+    report = reports.severity_factor_report(spark, mid_dir).collect()
+    for factor in ("lum", "agg", "weekend"):
+        found = {row.value: row.taux_gravite for row in report if row.factor == factor}
+        assert found == pytest.approx(rate_by(merged, factor), abs=0.011)
