@@ -32,6 +32,7 @@ from crashlens.session import materialize
 REACH = 128  # a string's trigger starts in its first REACH bytes
 PART = 4_000  # phrases that are sorted together
 SLICE = 1 << 19  # bytes of a text that are parsed at a time
+COMMON = 1_000  # a phrase is common if it makes up more than one in so many; there are fewer than that
 
 
 def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -168,8 +169,11 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     parsed = materialize(parsed.join(keys, "key"))
     dictionary = materialize(parsed.groupBy("key", "phrase").agg(
         F.count("*").alias("times"), F.min(F.struct("row", "start", "strings")).alias("first")))
-    several = materialize(dictionary.where("times > 1").select("key", "phrase"))
-    whole = parsed.join(several, ["key", "phrase"]).select("row", "start", "strings")
+    several = materialize(dictionary.where("times > 1").select("key", "phrase", "times"))
+    common = F.broadcast(several.where(F.col("times") > parsed.count() / COMMON))
+    whole = parsed.join(common, ["key", "phrase"]).union(
+        parsed.join(common, ["key", "phrase"], "left_anti").join(several, ["key", "phrase"])).select(
+            "row", "start", "strings")
     crowds = materialize(dictionary.groupBy("key").agg(F.count("*").alias("phrases")).where("phrases > 1"))
     rivals = materialize(contents(docs, dictionary.join(crowds, "key").select(
         "key", "phrases", "times", "first.*"), length))
