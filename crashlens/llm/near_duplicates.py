@@ -133,10 +133,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """`docs` without near duplicates: of each group the smallest doc_id stays."""
-    repeated = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """`docs` without near duplicates: of each group one row stays, of the smallest doc_id.
+
+    Every row counts for itself, also one that repeats another whole, has no doc_id
+    or shares it with a different text.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    prints = rows.select("_row", "doc_id", fingerprint(F.col("text"), shingle_words).alias("node"))
+    nodes = materialize(prints.groupBy("node").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"),
+        F.count("*").alias("copies")).withColumn("fingerprint", F.col("node")))
+    roots = connected_components(similar_links(nodes, max_bits))
+    kept = nodes.join(roots, "node", "left").groupBy(F.coalesce("root", "node")).agg(
+        F.min("first").alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

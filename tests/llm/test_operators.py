@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crashlens.llm import (
     components, languages, licenses, mixing, near_duplicates, packing, quality, repeated_passages,
     sharding, token_counts, vector_search)
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -75,6 +76,15 @@ def test_one_of_each_group_stays(odd_docs):
     assert 5 in ids and 100 not in ids and 107 in ids and None in ids
 
 
+def test_one_row_of_each_group_stays_whatever_its_doc_id(spark):
+    # Made-up prose: a repeated row, a copy without doc_id, and two texts under one doc_id.
+    texts = [prose(seed, "en", 80) for seed in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (3, texts[2]), (4, texts[2]), (4, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = near_duplicates.keep_one_of_each_group(docs)
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, texts[0]), (2, texts[1]), (3, texts[2]), (4, texts[3])])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(3, 3), (2, 1)], "a long, b long")
     found = dict(map(tuple, components.connected_components(links).collect()))
