@@ -98,12 +98,21 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     return frequencies
 
 
+def first_four_fifths(labels: np.ndarray) -> np.ndarray:
+    """Marks the first four fifths of the places of each label, rounded up."""
+    marks = np.zeros(len(labels), dtype=bool)
+    for label in np.unique(labels):
+        places = np.flatnonzero(labels == label)
+        marks[places[:-(-4 * len(places) // 5)]] = True
+    return marks
+
+
 def train_language_model(labelled: DataFrame, sample_rows: int = 4000) -> LanguageModel:
     """Learn from (doc_id, text, lang) rows; rows without a text or language teach nothing.
 
     Document frequencies cover all rows. The regression is fitted on about
-    `sample_rows` of them, divided evenly over the languages, four fifths of it
-    for the weights and the rest for the temperature.
+    `sample_rows` of them, divided evenly over the languages, four fifths of each
+    language for the weights and the rest for the temperature.
     """
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = dict(labelled.groupBy("lang").count().collect())
@@ -114,6 +123,8 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 4000) -> Langua
     shares = F.create_map(*[F.lit(x) for lang in languages
                             for x in (lang, sample_rows / len(languages) / sizes[lang])])
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    # Not the draw: among the rows it selects, those of large languages have the smallest.
+    order = F.xxhash64(F.lit("order"), "doc_id", "text")
 
     @F.arrow_udf("struct<present: array<int>, counts: array<int>>")
     def ngrams(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -127,19 +138,19 @@ def train_language_model(labelled: DataFrame, sample_rows: int = 4000) -> Langua
             yield pa.StructArray.from_arrays(
                 [pa.array(present, kind), pa.array(counts, kind)], ["present", "counts"])
 
-    sample = labelled.withColumn("draw", draw).where(F.col("draw") < shares[F.col("lang")]).select(
-        "draw", "lang", ngrams("text").alias("n")).select("draw", "lang", "n.*").toArrow()
-    sample = sample.sort_by("draw")
+    sample = labelled.where(draw < shares[F.col("lang")]).select(
+        order.alias("order"), "lang", ngrams("text").alias("n")).select("order", "lang", "n.*").toArrow()
+    sample = sample.sort_by("order")
     rows = []
     for present, counts in zip(sample["present"], sample["counts"]):
         full = np.zeros(BUCKETS, dtype=np.int64)
         full[present.values.to_numpy()] = counts.values.to_numpy()
         rows.append(weigh(full, idf))
-    labels = [languages.index(lang) for lang in sample["lang"].to_pylist()]
-    fitted = len(rows) * 4 // 5
-    weights = train_weights(rows[:fitted], labels[:fitted], len(languages))
-    scores = np.array([values @ weights[present] for present, values in rows[fitted:]])
-    truth = np.array(labels[fitted:], dtype=int)
+    labels = np.array([languages.index(lang) for lang in sample["lang"].to_pylist()], dtype=int)
+    fitted = first_four_fifths(labels)
+    weights = train_weights([row for row, fit in zip(rows, fitted) if fit], labels[fitted].tolist(), len(languages))
+    scores = np.array([values @ weights[present] for (present, values), fit in zip(rows, fitted) if not fit])
+    truth = labels[~fitted]
 
     def loss(temperature: float) -> float:
         return -np.log(softmax(scores / temperature)[np.arange(len(truth)), truth] + 1e-12).mean()

@@ -143,6 +143,20 @@ def test_languages_on_texts_kept_from_training(spark, odd_docs):
     assert kept.columns == odd_docs.columns and kept.where("doc_id between 102 and 105").count() == 0
 
 
+def test_rare_languages_train_the_weights(spark, monkeypatch):
+    # Made-up prose: 2,000 texts of one language and 20 of the other.
+    rows = [(i, prose(i, "de" if i < 20 else "en", 12), "de" if i < 20 else "en") for i in range(2020)]
+    train, seen = languages.train_weights, Counter()
+    monkeypatch.setattr(languages, "train_weights", lambda texts, labels, classes: (
+        seen.update(labels), train(texts, labels, classes))[1])
+    model = languages.train_language_model(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=100)
+    assert model.languages == ["de", "en"] and seen[0] == 16 and 20 < seen[1] < 60
+    fresh = spark.createDataFrame([(prose(i, "de", 12),) for i in range(5000, 5040)], "text string")
+    guesses = fresh.select(languages.predict_language(spark, F.col("text"), model)["lang"].alias("lang"))
+    assert guesses.where("lang = 'de'").count() >= 36
+
+
 def test_packing_round_trip(odd_docs, odd_rows):
     from tokenizers import Tokenizer
 
