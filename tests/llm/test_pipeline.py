@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
+from collections import defaultdict
+
 import corpus_pipeline
 from crashlens.session import materialize
 from tests.llm.conftest import prose
@@ -27,5 +30,11 @@ def test_copied_rows_leave_one_whole_document(spark, small_dir):
 
 
 def test_run_packs_the_documents_of_a_folder(spark, small_dir):
-    pieces = corpus_pipeline.run(spark, small_dir)
-    assert pieces.count() > 0 and "sequence_id" in pieces.columns
+    sequences = defaultdict(list)
+    for piece in corpus_pipeline.run(spark, small_dir).collect():
+        assert len(piece.ids) == 4 * piece.length and zlib.crc32(piece.ids) == piece.ids_crc32
+        sequences[piece.sequence_id].append((piece.offset, bytes(piece.ids)))
+    assert sequences
+    for parts in sequences.values():
+        parts.sort()
+        assert all(4 * offset == sum(len(ids) for _, ids in parts[:i]) for i, (offset, _) in enumerate(parts))
