@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -66,11 +67,39 @@ def candidate_windows(hashes: np.ndarray, templates: list[np.ndarray]) -> Iterat
     yield from sorted(found)
 
 
+def shortest_run(places: np.ndarray, hashes: np.ndarray) -> tuple[int, int]:
+    """First and last of the fewest neighbouring places that hold all the different hashes."""
+    kinds, latest, runs = len(np.unique(hashes)), {}, []
+    for place, kind in zip(places.tolist(), hashes.tolist()):
+        latest.pop(kind, None)
+        latest[kind] = place  # the one seen longest ago stays first
+        if len(latest) == kinds:
+            first = next(iter(latest.values()))
+            runs.append((place - first, first, place))
+    return min(runs)[1:]
+
+
+def best_in_place(matches: set[tuple]) -> list[tuple]:
+    """Best match of each licence, of (-containment, length, first, last word, licence) ones.
+
+    Licences of a family share most of their wording, so of overlapping matches only
+    the one with the highest containment counts, or several that are equally good.
+    """
+    best: dict[str, tuple] = {}
+    taken = bytearray(max((match[3] for match in matches), default=0) + 1)
+    for (share, _, first, last), equal in groupby(sorted(matches), key=lambda match: match[:4]):
+        if taken.find(1, first, last + 1) < 0:
+            taken[first:last + 1] = b"\1" * (last + 1 - first)
+            for *_, name in equal:
+                best.setdefault(name, (name, -share, first, last))
+    return sorted(best.values())
+
+
 def find_notices(texts: list[str], templates: list[tuple[str, np.ndarray]]) -> list[list[tuple]]:
     """Best match of each licence in each text: licence, containment, first and last word."""
     parts = [shingles(text) for text in texts]
     hashes, ends = np.concatenate(parts), np.cumsum([len(part) for part in parts])
-    best: list[dict[str, tuple]] = [{} for _ in texts]
+    matches: list[set[tuple]] = [set() for _ in texts]
     for number, start, width in candidate_windows(hashes, [template for _, template in templates]):
         name, template = templates[number]
         places = start + np.flatnonzero(np.isin(hashes[start:start + width], template))
@@ -78,16 +107,18 @@ def find_notices(texts: list[str], templates: list[tuple[str, np.ndarray]]) -> l
         for owner in np.unique(owners).tolist():  # a window may reach into the next texts
             own = places[owners == owner]
             share = len(np.unique(hashes[own])) / len(template)
-            if share >= LEAST and share > best[owner].get(name, (name, 0))[1]:
+            if share >= LEAST:
                 before = int(ends[owner]) - len(parts[owner])
-                best[owner][name] = (name, share, int(own[0]) - before, int(own[-1]) - before + SHINGLE - 1)
-    return [sorted(matches.values()) for matches in best]
+                first, last = shortest_run(own, hashes[own])
+                matches[owner].add((-share, last - first, first - before, last - before + SHINGLE - 1, name))
+    return [best_in_place(found) for found in matches]
 
 
 def license_notices(text: Column, notices: dict[str, list[str]]) -> Column:
     """Licences that a text column names: an array of license, containment, first_word, last_word.
 
-    Each licence comes once, with its best match. NULL, empty and very short texts
+    Each licence comes once, with its best match; where several match the same words,
+    the one with the highest containment. NULL, empty and very short texts
     have none. Templates must have at least `SHINGLE` words.
     """
 

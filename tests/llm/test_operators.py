@@ -213,6 +213,18 @@ def test_licenses_are_found_whole_and_nearly_whole(spark):
                      7: [("GPL-3.0", 1)]}
 
 
+def test_licenses_of_a_family_are_told_apart():
+    forms = [(name, form) for name, forms in licenses.NOTICES.items() for form in forms]
+    assert {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "ISC", "Unlicense", "CC-BY-ND-4.0",
+            "CC-BY-NC-SA-4.0"} <= set(licenses.NOTICES)
+    templates = [(name, np.unique(licenses.shingles(form))) for name, form in forms]
+    alone = licenses.find_notices([f"Some words. {form} More words." for _, form in forms], templates)
+    assert [[match[:3] for match in found] for found in alone] == [[(name, 1, 2)] for name, _ in forms]
+    pairs = [(a, b) for a in forms for b in forms if a[0] != b[0]]
+    both = licenses.find_notices([f"{a[1]} {b[1]}" for a, b in pairs], templates)
+    assert [{match[0] for match in found} for found in both] == [{a[0], b[0]} for a, b in pairs]
+
+
 def test_sharding_moves_only_into_the_new_shard(odd_docs, odd_rows, scratch):
     placed = sharding.assign_shards(odd_docs, 5).collect()
     assert len(placed) == len(odd_rows)
