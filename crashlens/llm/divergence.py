@@ -24,7 +24,7 @@ from crashlens.session import materialize
 SCALE = 1_000_000_000  # parts that a group's probabilities are counted in
 GROUPS = 64  # groups of a block, on average
 TERMS = 4096  # terms of a block, on average
-HELD = 200_000  # counts that a task holds before it hands them on
+HELD = 600_000  # counts that a task holds before it hands them on
 # Letters of A-Z in lower case; every other ASCII character ends a term.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 

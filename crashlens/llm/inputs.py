@@ -14,7 +14,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def text_chunks(columns: Iterable[pa.Array], max_chars: int = 1_000_000) -> Iterator[list[str]]:
+def text_chunks(columns: Iterable[pa.Array], max_chars: int = 200_000) -> Iterator[list[str]]:
     """The texts of a task's batches in order, in lists of about `max_chars` characters.
 
     Keeps the working memory of vectorised code bounded whatever the rows of a

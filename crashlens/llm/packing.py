@@ -47,21 +47,35 @@ def word_encoder(tokenizer_json: str, cached_words: int = 200_000) -> Callable[[
 
     The vocabulary never joins characters across white space, so each different
     word is tokenised once and remembered. Words of letters only go straight to
-    the vocabulary's merges; all others pass through the whole tokenizer.
+    the vocabulary's merges; all others pass through the whole tokenizer. A
+    vocabulary that keeps white space or upper case is refused.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    joined, apart = (sum((tokenizer.encode(text, add_special_tokens=False).ids for text in texts), [])
+                     for texts in (["One \n two"], ["one", "two"]))
+    if joined != apart:
+        raise ValueError("the vocabulary must drop white space and upper case")
     merges, letters = tokenizer.model, byte_letters()
 
     def packed(ids: Iterable[int]) -> bytes:
         return b"".join(i.to_bytes(4, "little") for i in ids)
 
     class Words(dict):
+        """Two generations of words: when the newer one is full, the words not used since go."""
+        older: dict[str, bytes] = {}
+
         def __missing__(self, word: str) -> bytes:
-            if len(self) >= cached_words:
+            if 2 * len(self) >= cached_words:
+                self.older = dict(self)
                 self.clear()
-            if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            ids = self[word] = self.older.get(word) or self.tokenize(word)
+            return ids
+
+        def tokenize(self, word: str) -> bytes:
+            # The letter before the mark stays one in lower case (İ becomes two characters).
+            if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha():
                 ids = self[word[:-1]] + self[word[-1]]
             elif word.isalpha() and unicodedata.is_normalized("NFC", word):
                 lower = "".join(map(str.lower, word))
@@ -70,7 +84,6 @@ def word_encoder(tokenizer_json: str, cached_words: int = 200_000) -> Callable[[
                     else packed(tokenizer.encode(word, add_special_tokens=False).ids)
             else:
                 ids = packed(tokenizer.encode(word, add_special_tokens=False).ids)
-            self[word] = ids
             return ids
 
     words = Words()
@@ -81,12 +94,16 @@ def encode_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
                   with_ids: bool = False) -> DataFrame:
     """Tokenise (doc_id, text) rows, end each with `end_id`, and cut them into pieces."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+        tokenizer = file.read()
+    word_encoder(tokenizer)  # refuses unsuitable vocabularies before any task runs
+    # The tasks of a worker share its copy, and with it the words that it remembers.
+    vocabulary = docs.sparkSession.sparkContext.broadcast({"json": tokenizer})
     fields = PIECE + ", ids: binary" * with_ids
 
     @F.arrow_udf(f"array<struct<{fields}>>")
     def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode, end = word_encoder(vocabulary.value), end_id.to_bytes(4, "little")
+        kept, end = vocabulary.value, end_id.to_bytes(4, "little")
+        encode = kept["encode"] = kept.get("encode") or word_encoder(kept["json"])
         for texts in text_chunks(columns):
             cuts, ends = [], [0]
             for text in texts:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -157,6 +158,23 @@ def test_rare_languages_train_the_weights(spark, monkeypatch):
     assert guesses.where("lang = 'de'").count() >= 36
 
 
+def test_word_encoder_equals_the_library_on_random_text():
+    from tokenizers import Tokenizer
+
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = packing.word_encoder(vocabulary := file.read(), cached_words=50)
+    tokenizer, rng = Tokenizer.from_str(vocabulary), random.Random(1)
+    for _ in range(5000):
+        text = "".join(rng.choice("İIıßé\u0301a1日,.' \n\u2009\u3000") if rng.random() < 0.8 else chr(rng.randrange(32, 0xD800))
+                       for _ in range(rng.randrange(12)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_packing_refuses_vocabularies_that_keep_white_space(no_docs):
+    with pytest.raises(ValueError, match="white space"):
+        packing.pack_documents(no_docs, tokenizer_file("byte_bpe_50k.json"))
+
+
 def test_packing_round_trip(odd_docs, odd_rows):
     from tokenizers import Tokenizer
 
