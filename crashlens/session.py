@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+ROW_GROUP_BYTES = 32 << 20  # of intermediate tables: each writing task holds one in memory
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, configuring it from `spark.checkpoint.dir` if needed.
@@ -52,5 +54,5 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = scratch_path(spark, "rows")
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    df.write.parquet(folder)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
