@@ -238,6 +238,8 @@ def remove_repeated(docs: DataFrame, length: int = 200) -> DataFrame:
             kept.append(b"".join(part.decode("utf-8", "ignore").encode() for part in [*parts, data[at:]]).decode())
         return pa.array(kept, pa.string())
 
+    # Or a filter on the new text would cut every text a second time.
+    cut = cut.asNondeterministic()
     names = docs.columns
     return with_spans(docs, length).withColumn("text", F.when(
         F.col("_runs").isNotNull(), cut("text", "_runs")).otherwise(F.col("text"))).select(names)
