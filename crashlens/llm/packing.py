@@ -42,7 +42,7 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte) for byte in kept} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
-def word_encoder(tokenizer_json: str, cached_words: int = 200_000) -> Callable[[str], bytes]:
+def word_encoder(tokenizer_json: str, cached_words: int = 600_000) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
     The vocabulary never joins characters across white space, so each different
@@ -67,6 +67,9 @@ def word_encoder(tokenizer_json: str, cached_words: int = 200_000) -> Callable[[
         older: dict[str, bytes] = {}
 
         def __missing__(self, word: str) -> bytes:
+            # A letter before the mark may end in a combining one once it is normalised, such as İ.
+            if word[-1:] in (".", ",") and unicodedata.normalize("NFC", word[-2:-1]).lower().isalpha():
+                return self[word[:-1]] + self[word[-1]]
             if 2 * len(self) >= cached_words:
                 self.older = dict(self)
                 self.clear()
@@ -74,10 +77,7 @@ def word_encoder(tokenizer_json: str, cached_words: int = 200_000) -> Callable[[
             return ids
 
         def tokenize(self, word: str) -> bytes:
-            # The letter before the mark stays one in lower case (İ becomes two characters).
-            if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha():
-                ids = self[word[:-1]] + self[word[-1]]
-            elif word.isalpha() and unicodedata.is_normalized("NFC", word):
+            if word.isalpha() and unicodedata.is_normalized("NFC", word):
                 lower = "".join(map(str.lower, word))
                 ids = packed(t.id for t in merges.tokenize(
                     lower.encode().decode("latin-1").translate(letters))) if lower.isalpha() \
