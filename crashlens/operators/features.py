@@ -8,6 +8,8 @@ table), then reused unchanged to score any later data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -24,12 +26,11 @@ FEATURES = "features"
 def complete_rows(merged: DataFrame) -> DataFrame:
     """Merged rows whose 26 numeric model inputs are all present.
 
-    In practice: rows with a location, a typed day and month, and a time
-    with readable hour and minute; every other input is defaulted or
-    zero-filled by the merge. One test per column lets the optimizer drop those
-    that always hold, and with them joins that nothing else needs.
+    The merge defaults or zero-fills every input but these: rows need a location
+    (whose road class is then set), a typed day and month, and a time with readable
+    hour and minute. Only these are tested, so that codes are read once.
     """
-    return merged.where(" AND ".join(f"`{name}` IS NOT NULL" for name in NUMERIC_FEATURES))
+    return merged.where(" AND ".join(f"{name} IS NOT NULL" for name in ("catr", "jour", "mois", "heure", "minute")))
 
 
 def viz_extract(merged: DataFrame) -> DataFrame:
@@ -123,19 +124,29 @@ def training_table(features: DataFrame) -> DataFrame:
     return features.select("Num_Acc", FEATURES, F.col(LABEL).alias("label")).dropna()
 
 
+def training_partitions(table: DataFrame) -> int:
+    """How many partitions to train on, from the number of rows alone.
+
+    Follows the square root of the rows, so that both the partitions and their size
+    grow with the data: 10 for 100,000 rows, 1,000 for a billion.
+    """
+    return math.ceil(math.sqrt(table.count()) / 32) or 1
+
+
 def train_test_split(table: DataFrame, method: str = "random", seed: int = 42,
-                     test_fraction: float = 0.2, partitions: int = 64) -> tuple[DataFrame, DataFrame]:
+                     test_fraction: float = 0.2) -> tuple[DataFrame, DataFrame]:
     """Split into (train, test).
 
     `random` sends each row to the test side independently with probability
     `test_fraction`. Spark draws per partition, so the rows are first dealt by
-    accident number into a fixed number of `partitions`: the sides then depend
+    accident number into `training_partitions`: the sides then depend
     neither on how the input is laid out nor on the cluster. `key` decides
     by a hash of the accident number, so an accident never straddles both
     sides and repeated runs give identical sides.
     """
     if method == "random":
-        train, test = table.repartition(partitions, "Num_Acc").randomSplit([1.0 - test_fraction, test_fraction], seed)
+        dealt = table.repartition(training_partitions(table), "Num_Acc")
+        train, test = dealt.randomSplit([1.0 - test_fraction, test_fraction], seed)
         return train, test
     if method == "key":
         buckets = 1000

@@ -6,8 +6,8 @@ side (no persons x vehicles fan-out) and leaves each rollup hash-partitioned
 on the accident number, so the joins after it need no further shuffle of
 those sides. No side of the merge is hinted for broadcast: all four inputs
 grow together, and adaptive execution switches a join to broadcast only when
-it measures a side small enough at run time. Label dictionaries are
-broadcast, but only after their size is checked.
+it measures a side small enough at run time. The same holds for the label
+dictionaries.
 """
 
 from __future__ import annotations

@@ -88,6 +88,14 @@ def casualties_by_vehicle_pair(spark: SparkSession, data_dir: str) -> DataFrame:
         "severe_share", F.try_divide(F.col("killed") + F.col("hospitalised"), F.col("occupants")))
 
 
+def dated_accidents(accidents: DataFrame, *more: str) -> DataFrame:
+    """Num_Acc, `accident_date` (NULL unless it is real) and department code, with `more` columns as given."""
+    dep = F.upper(F.trim("dep"))
+    return clean_code_columns(accidents, ("an", "mois", "jour")).select(
+        "Num_Acc", F.expr(calendar_date_sql("an", "mois", "jour")).alias("accident_date"),
+        F.when(dep.rlike("^[0-9]$"), F.concat(F.lit("0"), dep)).when(dep != "", dep).alias("dep"), *more)
+
+
 def write_accident_table(tables: dict[str, DataFrame], out_dir: str) -> str:
     """Write one corrected row per accident to `<out_dir>/accidents`, replacing the earlier table.
 
@@ -95,15 +103,11 @@ def write_accident_table(tables: dict[str, DataFrame], out_dir: str) -> str:
     name, the accident number and the whole row as JSON. Returns the table's path.
     """
     raw = tables["caracteristiques"]
-    dep = F.upper(F.trim("dep"))
-    accidents = clean_code_columns(raw, ("an", "mois", "jour")).select(
-        "Num_Acc", F.expr(calendar_date_sql("an", "mois", "jour")).alias("accident_date"),
-        F.when(dep.rlike("^[0-9]$"), F.concat(F.lit("0"), dep)).when(dep != "", dep).alias("dep"))
     children = [tables["lieux"].distinct().groupBy("Num_Acc").agg(F.count("*").alias("locations")),
                 tables["vehicules"].dropDuplicates(["id_vehicule"]).groupBy("Num_Acc").agg(F.count("*").alias("vehicles")),
                 count_persons(tables["usagers"], "Num_Acc")]
     counts = ["locations", "vehicles", "persons", *INJURIES]
-    table = reduce(lambda left, right: left.join(right, "Num_Acc", "left"), children, accidents).fillna(0, counts)
+    table = reduce(lambda left, right: left.join(right, "Num_Acc", "left"), children, dated_accidents(raw)).fillna(0, counts)
     table.select("Num_Acc", "accident_date", "dep", *counts).write.mode("overwrite").parquet(f"{out_dir}/accidents")
     unknown = [tables[name].join(raw.select("Num_Acc"), "Num_Acc", "left_anti").select(
         F.lit(name).alias("source_table"), "Num_Acc", F.to_json(F.struct("*")).alias("row"))
@@ -157,14 +161,18 @@ SELECT class AS own_class, other AS other_class, count(DISTINCT own.id_vehicule)
 FROM own LEFT JOIN {_PERSONS} p ON p.Num_Acc = own.Num_Acc AND p.id_vehicule = own.id_vehicule
     AND role IS DISTINCT FROM 3 GROUP BY class, other"""
 
+DATED_ACCIDENTS_SQL = f"""
+SELECT Num_Acc, hrmn, CASE WHEN y BETWEEN 1000 AND 9999 AND m BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31
+    THEN TRY_CAST(printf('%04d-%02d-%02d', y, m, d) AS DATE) END AS accident_date,
+    CASE WHEN regexp_full_match(dep, '[0-9]') THEN '0' || dep ELSE dep END AS dep
+FROM (SELECT Num_Acc, hrmn, {sql_int('an')} AS y, {sql_int('mois')} AS m, {sql_int('jour')} AS d,
+    nullif(upper(trim(dep)), '') AS dep FROM caracteristiques)"""
+
 BUILD_ACCIDENT_TABLE_SQL = f"""
 WITH p AS (SELECT Num_Acc, count(*) AS n, count(*) FILTER (WHERE g = 2) AS k, count(*) FILTER (WHERE g = 3) AS h,
     count(*) FILTER (WHERE g = 4) AS l, count(*) FILTER (WHERE g = 1) AS u FROM {_PERSONS} GROUP BY Num_Acc),
-a AS (SELECT Num_Acc, {sql_int('an')} AS y, {sql_int('mois')} AS m, {sql_int('jour')} AS d,
-    nullif(upper(trim(dep)), '') AS dep FROM caracteristiques)
-SELECT a.Num_Acc, CASE WHEN y BETWEEN 1000 AND 9999 AND m BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31
-    THEN TRY_CAST(printf('%04d-%02d-%02d', y, m, d) AS DATE) END AS accident_date,
-    CASE WHEN regexp_full_match(dep, '[0-9]') THEN '0' || dep ELSE dep END AS dep,
+a AS ({DATED_ACCIDENTS_SQL})
+SELECT a.Num_Acc, accident_date, dep,
     coalesce(s.n, 0) AS locations, coalesce(v.n, 0) AS vehicles, coalesce(p.n, 0) AS persons, coalesce(k, 0) AS killed,
     coalesce(h, 0) AS hospitalised, coalesce(l, 0) AS lightly_injured, coalesce(u, 0) AS unhurt
 FROM a LEFT JOIN p USING (Num_Acc)

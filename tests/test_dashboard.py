@@ -7,6 +7,7 @@ import math
 import pytest
 
 from crashlens.plans import batch, dashboard, inputs, reports
+from crashlens.session import materialize
 from tests.oracle import assert_same
 
 CASES = [
@@ -62,7 +63,7 @@ def rate_by(rows, factor):
 
 
 def test_dashboard_report_and_summary_values(spark, mid_dir):
-    extract = inputs.extract(spark, mid_dir).cache()
+    extract = materialize(inputs.extract(spark, mid_dir))
     # Made-up metrics: only the best accuracy matters here.
     metrics = spark.createDataFrame([("RandomForest", 0.5), ("DecisionTree", 0.75)], "model string, accuracy double")
     tables = batch.dashboard_tables(extract, metrics, inputs.labels(spark, mid_dir))
