@@ -14,8 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.llm import (
-    components, languages, licenses, mixing, near_duplicates, packing, quality, repeated_passages,
+    languages, licenses, mixing, near_duplicates, packing, quality, repeated_passages,
     sharding, token_counts, vector_search)
+from crashlens.operators import components
 from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
