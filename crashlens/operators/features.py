@@ -128,9 +128,9 @@ def training_partitions(table: DataFrame) -> int:
     """How many partitions to train on, from the number of rows alone.
 
     Follows the square root of the rows, so that both the partitions and their size
-    grow with the data: 10 for 100,000 rows, 1,000 for a billion.
+    grow with the data: 16 for 100,000 rows, 1,600 for a billion.
     """
-    return math.ceil(math.sqrt(table.count()) / 32) or 1
+    return math.ceil(math.sqrt(table.count()) / 20) or 1
 
 
 def train_test_split(table: DataFrame, method: str = "random", seed: int = 42,
