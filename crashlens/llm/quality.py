@@ -2,8 +2,8 @@
 
 Documents are measured with built-in functions only. Mergeable quantile sketches
 of the measures, one for each language and source, give the range that is usual
-there; a document far outside it is dropped. Sources with few documents use the
-merged sketch of their whole language.
+there; a document far outside it is dropped. The fewer documents a source has, the
+closer its range lies to that of its whole language, from the merged sketches.
 """
 
 from __future__ import annotations
@@ -68,10 +68,11 @@ def measure(docs: DataFrame) -> DataFrame:
                        ).select("doc_id", "lang", "source", "w.*", "l.*", "n_symbols")
 
 
-def usual_ranges(measured: DataFrame, width: float, least_documents: int) -> DataFrame:
+def usual_ranges(measured: DataFrame, width: float, prior_documents: int) -> DataFrame:
     """Lowest and highest usual value of each measure, by language and source.
 
-    The range reaches `width` times the distance of the quartiles beyond them.
+    The range reaches `width` times the distance of the quartiles beyond them. Quartiles
+    are those of the source and, at the weight of `prior_documents`, of its language.
     """
     groups = materialize(measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in LEAST_SPREAD]))
@@ -80,14 +81,15 @@ def usual_ranges(measured: DataFrame, width: float, least_documents: int) -> Dat
     joined = groups.join(by_language, F.col("lang").eqNullSafe(F.col("l")))
     ranges = []
     for name, least in LEAST_SPREAD.items():
-        sketch = F.when(F.col("n") >= least_documents, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = ((F.col("n") * F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) + prior_documents
+                      * F.kll_sketch_get_quantile_double(F.col(f"all_{name}"), F.lit(q))) / (F.col("n") + prior_documents)
+                     for q in (0.25, 0.75))
         spread = F.greatest(high - low, F.lit(least)) * width
         ranges += [(low - spread).alias(f"{name}_from"), (high + spread).alias(f"{name}_to")]
     return joined.select("lang", "source", *ranges)
 
 
-def judge_quality(docs: DataFrame, width: float = 3.0, least_documents: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, width: float = 3.0, prior_documents: int = 100) -> DataFrame:
     """Measure (doc_id, text, lang, source) rows and decide which to keep.
 
     `base_failed` marks texts below 20 words or with over 30 % repeated words. Of
@@ -102,7 +104,7 @@ def judge_quality(docs: DataFrame, width: float = 3.0, least_documents: int = 10
             "symbol_share": F.col("n_symbols") / words,
             "repeated_share": F.col("n_repeat_words") / words,
             "line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))}))
-    ranges = usual_ranges(measured.where("not base_failed"), width, least_documents)
+    ranges = usual_ranges(measured.where("not base_failed"), width, prior_documents)
     usual = F.lit(True)
     for name in LEAST_SPREAD:
         usual &= F.col(name).between(F.col(f"{name}_from"), F.col(f"{name}_to"))
