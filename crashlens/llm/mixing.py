@@ -52,10 +52,10 @@ def pareto_rank(key: Column, inclusion: Column, seed: int) -> Column:
 def take_lowest(rows: DataFrame, quota: str) -> DataFrame:
     """Mark as `picked` the lowest ranks of each source, up to the `quota` nearest in words.
 
-    `rows` has source, doc_id, size, inclusion and rank. A large source is dealt into
+    `rows` has source, doc_id, size, rank and the source's own inclusion `odds`. A large source is dealt into
     slices of its ranking, so that no task sorts all of it.
     """
-    even = F.col("rank") * F.col("inclusion") / (1 - F.col("inclusion"))  # random odds again
+    even = F.col("rank") * F.col("odds")  # spreads the ranks of a source evenly
     sliced = rows.withColumn("slice", F.floor(even / (1 + even) * SLICES))
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = sliced.groupBy("source", "slice").agg(F.sum("size").alias("words")).select(
@@ -68,10 +68,19 @@ def take_lowest(rows: DataFrame, quota: str) -> DataFrame:
             .withColumn("picked", F.col("start") + F.col("inside") + F.col("size") / 2 <= F.col(quota)))
 
 
-def sample_source_words(rows: DataFrame, quota: Column, words: Column, seed: int) -> DataFrame:
-    """Add `picked`: a Pareto sample of about `quota` of each source's `words`."""
-    inclusion = F.least(F.greatest(quota / F.greatest(words, F.lit(1)), F.lit(1e-9)), F.lit(1 - 1e-9))
-    ranked = rows.withColumn("quota", quota).withColumn("inclusion", inclusion)
+def sample_source_words(rows: DataFrame, quota: Column, words: Column, squares: Column, seed: int) -> DataFrame:
+    """Add `picked`: a Pareto sample of about `quota` of each source's `words`.
+
+    A document's inclusion grows with its size, so that the expected words meet the quota;
+    `squares` is the sum of its source's squared sizes. One that would be included more than
+    once is certain to be taken.
+    """
+    def chance(value: Column) -> Column:
+        return F.least(F.greatest(value, F.lit(1e-9)), F.lit(1 - 1e-9))
+
+    overall = chance(quota / F.greatest(words, F.lit(1)))
+    inclusion = chance(quota * F.col("size") / F.greatest(squares, F.lit(1)))
+    ranked = rows.withColumn("quota", quota).withColumn("odds", overall / (1 - overall)).withColumn("inclusion", inclusion)
     return take_lowest(ranked.withColumn(
         "rank", pareto_rank(F.col("doc_id"), F.col("inclusion"), seed)), "quota")
 
@@ -87,21 +96,25 @@ def mix_sources(sized: DataFrame, weights: list[float], share: float, most_copie
     no part in any target; an empty table gives an empty mix.
     """
     sized = materialize(sized.select("doc_id", "source", F.col("size").cast("long")))
+    square = F.col("size").cast("double") * F.col("size")
     targets = materialize(source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_copies))
     rate = F.col("target") / F.greatest("source_size", F.lit(1))
     rows = materialize(join_groups(sized, targets, ["source"]).withColumn(
         "whole", F.floor(rate)).withColumn("part", rate - F.floor(rate)).withColumn(
         "long", F.col("size") > F.col("source_size") * LONG_SHARE))
-    words = F.sum("size").over(Window.partitionBy("source"))  # of few documents: 1 / LONG_SHARE at most
+    few = Window.partitionBy("source")  # 1 / LONG_SHARE documents at most
     long = materialize(sample_source_words(
-        rows.where("long").withColumn("words", words), F.col("part") * F.col("words"), F.col("words"), seed))
+        rows.where("long").withColumn("words", F.sum("size").over(few)).withColumn("squares", F.sum(square).over(few)),
+        F.col("part") * F.col("words"), F.col("words"), F.col("squares"), seed))
     taken = targets.select("source").join(long.groupBy(F.col("source").alias("s")).agg(
         F.sum("size").alias("long_words"), F.sum(F.when(F.col("picked"), F.col("size"))).alias("long_taken")),
-        F.col("source").eqNullSafe(F.col("s")), "left").drop("s").fillna(0, ["long_words", "long_taken"])
+        F.col("source").eqNullSafe(F.col("s")), "left").drop("s").fillna(0, ["long_words", "long_taken"]).join(
+        rows.where("not long").groupBy(F.col("source").alias("s")).agg(F.sum(square).alias("squares")),
+        F.col("source").eqNullSafe(F.col("s")), "left").drop("s").fillna(0.0, ["squares"])
     rest = join_groups(rows.where("not long"), materialize(taken), ["source"])
     rest = sample_source_words(rest, F.col("part") * F.col("source_size") - F.col("long_taken"),
-                               F.col("source_size") - F.col("long_words"), seed)
+                               F.col("source_size") - F.col("long_words"), F.col("squares"), seed)
     result = ["doc_id", "source", "size", "source_size", "target",
               (F.col("whole") + F.col("picked").cast("int")).alias("copies")]
     return long.select(*result).union(rest.select(*result))
