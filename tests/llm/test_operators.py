@@ -104,13 +104,30 @@ def test_quality_counts_equal_brute_force(odd_docs, odd_rows):
                 len(lines) - len(set(lines)), len(repeated))
 
     want = Counter((row[0], *counts(row[1])) for row in odd_rows)
-    judged = quality.judge_quality(odd_docs, least_documents=5).collect()
+    judged = quality.judge_quality(odd_docs, prior_documents=5).collect()
     assert Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words)
                    for r in judged) == want
     kept = {row.doc_id: row.kept for row in judged}
     assert not any(kept[i] for i in (102, 103, 104, 105, 106, 110)) and kept[1] and kept[2]
 
 
+def test_quality_verdict_follows_exact_quartiles(spark):
+    # Made-up prose of two sources, a small and a large one, with words of different lengths.
+    rng = random.Random(6)
+    rows = [(i, " ".join("w" * max(1, round(rng.gauss(5 + i % 9 // 8, 1 + i % 5 // 2 * (i % 40 == 0) * 6))) + str(rng.random())[2:9]
+                         for _ in range(40)), "en", "small" if i % 9 == 8 else "large") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = quality.judge_quality(docs, width=1.0, prior_documents=30).toPandas()
+    for source, part in judged.groupby("source"):
+        low, high = ((len(part) * np.quantile(part.word_length, q) + 30 * np.quantile(judged.word_length, q)) / (len(part) + 30)
+                     for q in (0.25, 0.75))
+        spread = max(high - low, quality.LEAST_SPREAD["word_length"])
+        outside = np.maximum(low - spread - part.word_length, part.word_length - high - spread)
+        sure = outside.abs() > 0.02  # the sketches' quartiles are values of the data
+        assert (part.kept == (outside < 0))[sure].all() and sure.mean() > 0.9
+    assert 0 < judged.kept.mean() < 1
+
+
 def test_quality_drops_what_is_unusual_in_its_source(spark, odd_rows):
     rows = [row for row in odd_rows if row[0] and row[0] <= 40]
     rows.append((200, rows[0][1].replace(" ", " ### "), "en", "s1"))
@@ -220,6 +237,18 @@ def test_mixing_meets_targets_and_repeats(spark, odd_docs):
     assert taken.columns == odd_docs.columns and taken.count() > 0
 
 
+def test_mixing_includes_documents_by_their_size(spark):
+    # One source at half its size: documents of 10, 20 and 30 words are taken 1 : 2 : 3.
+    sized = spark.createDataFrame([(i, "s", 10 * (1 + i % 3)) for i in range(6000)], "doc_id long, source string, size long")
+    taken = Counter()
+    for seed in range(4):
+        mixed = mixing.mix_sources(sized, [1], 0.4, seed=seed).where("copies = 1")
+        taken.update(dict(mixed.groupBy("size").count().collect()))
+    share = 0.4 * 60 / (10 ** 2 + 20 ** 2 + 30 ** 2)  # of inclusion, for each word
+    for size, n in taken.items():
+        assert n / 8000 == pytest.approx(share * size, abs=0.02)
+
+
 def test_licenses_are_found_whole_and_nearly_whole(spark):
     mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
     rows = [(1, "Some words first.\nReleased under the MIT License."), (2, "released under the MIT"), (3, None), (4, ""),
