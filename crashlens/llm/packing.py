@@ -11,9 +11,11 @@ is left over; these few pieces are packed together at the end.
 from __future__ import annotations
 
 import os
+import string
 import unicodedata
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from struct import pack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.inputs import documents, number_rows, text_chunks
 from crashlens.session import materialize
 
+MARKS = string.punctuation.replace("'", "")  # an apostrophe may belong to the letters after it
 PIECE = "start: long, length: long, ids_crc32: long, doc_tokens: long"
 
 
@@ -42,7 +45,7 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte) for byte in kept} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
-def word_encoder(tokenizer_json: str, cached_words: int = 600_000) -> Callable[[str], bytes]:
+def word_encoder(tokenizer_json: str, cached_words: int = 300_000) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
     The vocabulary never joins characters across white space, so each different
@@ -59,17 +62,22 @@ def word_encoder(tokenizer_json: str, cached_words: int = 600_000) -> Callable[[
         raise ValueError("the vocabulary must drop white space and upper case")
     merges, letters = tokenizer.model, byte_letters()
 
-    def packed(ids: Iterable[int]) -> bytes:
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+    def packed(tokens: list) -> bytes:
+        return pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+    def whole(word: str) -> bytes:
+        ids = tokenizer.encode(word, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
     class Words(dict):
         """Two generations of words: when the newer one is full, the words not used since go."""
         older: dict[str, bytes] = {}
 
         def __missing__(self, word: str) -> bytes:
-            # A letter before the mark may end in a combining one once it is normalised, such as İ.
-            if word[-1:] in (".", ",") and unicodedata.normalize("NFC", word[-2:-1]).lower().isalpha():
-                return self[word[:-1]] + self[word[-1]]
+            stem = word.rstrip(MARKS)
+            # The stem's last letter may end in a combining mark once it is normalised, such as İ.
+            if len(stem) < len(word) and unicodedata.normalize("NFC", stem[-1:]).lower().isalpha():
+                return self[stem] + self[word[len(stem):]]
             if 2 * len(self) >= cached_words:
                 self.older = dict(self)
                 self.clear()
@@ -77,13 +85,14 @@ def word_encoder(tokenizer_json: str, cached_words: int = 600_000) -> Callable[[
             return ids
 
         def tokenize(self, word: str) -> bytes:
-            if word.isalpha() and unicodedata.is_normalized("NFC", word):
+            if word.isascii() and word.isalpha():  # such letters stand for themselves
+                ids = packed(merges.tokenize(word.lower()))
+            elif word.isalpha() and unicodedata.is_normalized("NFC", word):
                 lower = "".join(map(str.lower, word))
-                ids = packed(t.id for t in merges.tokenize(
-                    lower.encode().decode("latin-1").translate(letters))) if lower.isalpha() \
-                    else packed(tokenizer.encode(word, add_special_tokens=False).ids)
+                ids = packed(merges.tokenize(lower.encode().decode("latin-1").translate(letters))) \
+                    if lower.isalpha() else whole(word)
             else:
-                ids = packed(tokenizer.encode(word, add_special_tokens=False).ids)
+                ids = whole(word)
             return ids
 
     words = Words()

@@ -183,7 +183,7 @@ def test_word_encoder_equals_the_library_on_random_text():
         encode = packing.word_encoder(vocabulary := file.read(), cached_words=50)
     tokenizer, rng = Tokenizer.from_str(vocabulary), random.Random(1)
     for _ in range(5000):
-        text = "".join(rng.choice("İIıßé\u0301a1日,.' \n\u2009\u3000") if rng.random() < 0.8 else chr(rng.randrange(32, 0xD800))
+        text = "".join(rng.choice("İIıßé\u0301a1日,.'#$- \n\u2009\u3000") if rng.random() < 0.8 else chr(rng.randrange(32, 0xD800))
                        for _ in range(rng.randrange(12)))
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
