@@ -50,8 +50,9 @@ def word_encoder(tokenizer_json: str, cached_words: int = 300_000) -> Callable[[
 
     The vocabulary never joins characters across white space, so each different
     word is tokenised once and remembered. Words of letters only go straight to
-    the vocabulary's merges; all others pass through the whole tokenizer. A
-    vocabulary that keeps white space or upper case is refused.
+    the vocabulary's merges; all others pass through the whole tokenizer. The
+    function's `forget` drops the words. A vocabulary that keeps white space or upper
+    case is refused.
     """
     from tokenizers import Tokenizer
 
@@ -71,7 +72,10 @@ def word_encoder(tokenizer_json: str, cached_words: int = 300_000) -> Callable[[
 
     class Words(dict):
         """Two generations of words: when the newer one is full, the words not used since go."""
-        older: dict[str, bytes] = {}
+
+        def __init__(self) -> None:
+            super().__init__()
+            self.older: dict[str, bytes] = {}
 
         def __missing__(self, word: str) -> bytes:
             stem = word.rstrip(MARKS)
@@ -96,7 +100,12 @@ def word_encoder(tokenizer_json: str, cached_words: int = 300_000) -> Callable[[
             return ids
 
     words = Words()
-    return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def encode(text: str) -> bytes:
+        return b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+
+    encode.forget = lambda: (words.clear(), words.older.clear())
+    return encode
 
 
 def encode_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int,
@@ -105,7 +114,7 @@ def encode_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
     word_encoder(tokenizer)  # refuses unsuitable vocabularies before any task runs
-    # The tasks of a worker share its copy, and with it the words that it remembers.
+    # The tasks of a worker share its copy, and with it the tokenizer.
     vocabulary = docs.sparkSession.sparkContext.broadcast({"json": tokenizer})
     fields = PIECE + ", ids: binary" * with_ids
 
@@ -125,6 +134,7 @@ def encode_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: i
             names = ["start", "length", "ids_crc32", "doc_tokens", "ids"][:4 + with_ids]
             pieces = pa.StructArray.from_arrays([pa.array(c) for c, _ in zip(zip(*cuts), names)], names)
             yield pa.ListArray.from_arrays(ends, pieces)
+        encode.forget()  # or an idle worker would hold the words while later steps need the memory
 
     return docs.select("doc_id", F.explode(cut("text")).alias("piece")).select("doc_id", "piece.*")
 
