@@ -45,7 +45,7 @@ def byte_letters() -> dict[int, str]:
     return {byte: chr(byte) for byte in kept} | {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
-def word_encoder(tokenizer_json: str, cached_words: int = 300_000) -> Callable[[str], bytes]:
+def word_encoder(tokenizer_json: str, cached_words: int = 600_000) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
     The vocabulary never joins characters across white space, so each different
@@ -71,40 +71,57 @@ def word_encoder(tokenizer_json: str, cached_words: int = 300_000) -> Callable[[
         return pack(f"<{len(ids)}I", *ids)
 
     class Words(dict):
-        """Two generations of words: when the newer one is full, the words not used since go."""
+        """Words met at least twice, in two generations: when the newer is full, words not used since go.
+
+        Most different words of a text occur once. They leave only a mark in `met`, whose places
+        they may share, so that a small memory holds all frequent words.
+        """
 
         def __init__(self) -> None:
             super().__init__()
+            self.forget()
+
+        def forget(self) -> None:
+            self.clear()
             self.older: dict[str, bytes] = {}
+            self.met = bytearray(1 << 21)
 
         def __missing__(self, word: str) -> bytes:
-            stem = word.rstrip(MARKS)
-            # The stem's last letter may end in a combining mark once it is normalised, such as İ.
-            if len(stem) < len(word) and unicodedata.normalize("NFC", stem[-1:]).lower().isalpha():
-                return self[stem] + self[word[len(stem):]]
+            ids = self.older.get(word)
+            if ids is None:
+                ids = self.tokenize(word)
+                place = hash(word) % len(self.met)
+                if not self.met[place]:
+                    self.met[place] = 1
+                    return ids
             if 2 * len(self) >= cached_words:
-                self.older = dict(self)
-                self.clear()
-            ids = self[word] = self.older.get(word) or self.tokenize(word)
+                newer = dict(self)
+                self.forget()
+                self.older = newer
+            self[word] = ids
             return ids
 
         def tokenize(self, word: str) -> bytes:
-            if word.isascii() and word.isalpha():  # such letters stand for themselves
-                ids = packed(merges.tokenize(word.lower()))
-            elif word.isalpha() and unicodedata.is_normalized("NFC", word):
-                lower = "".join(map(str.lower, word))
-                ids = packed(merges.tokenize(lower.encode().decode("latin-1").translate(letters))) \
-                    if lower.isalpha() else whole(word)
-            else:
-                ids = whole(word)
-            return ids
+            if word.isalpha():
+                if word.isascii():  # such letters stand for themselves
+                    return packed(merges.tokenize(word.lower()))
+                if unicodedata.is_normalized("NFC", word):
+                    lower = "".join(map(str.lower, word)) if "Σ" in word else word.lower()
+                    if lower.isalpha():
+                        return packed(merges.tokenize(lower.encode().decode("latin-1").translate(letters)))
+                return whole(word)
+            stem = word.rstrip(MARKS)
+            # The stem's last letter may end in a combining mark once it is normalised, such as İ.
+            if len(stem) < len(word) and unicodedata.normalize("NFC", stem[-1:]).lower().isalpha():
+                return self[stem] + self[word[len(stem):]]
+            return whole(word)
 
     words = Words()
 
     def encode(text: str) -> bytes:
         return b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
 
-    encode.forget = lambda: (words.clear(), words.older.clear())
+    encode.forget = words.forget
     return encode
 
 
