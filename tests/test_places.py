@@ -9,9 +9,11 @@ import pytest
 
 from crashlens.operators.clusters import density_clusters
 from crashlens.operators.components import connected_components
+from crashlens.operators.coverage import choose_sites
 from crashlens.operators.similar_names import similar_name_groups
 from crashlens.plans import places
-from tests.oracle import assert_same
+from crashlens.plans.sqlparts import sql_double, sql_int
+from tests.oracle import assert_same, duckdb_frame
 
 
 @pytest.mark.parametrize("name", ["accident_clusters", "street_name_groups", "previous_accident_on_road"])
@@ -54,8 +56,52 @@ def test_clusters_equal_brute_force(spark, lat, long, spread):
     assert set(map(tuple, density_clusters(table).collect())) == clustered(points, 1.0, 3)
 
 
+def chosen_in_turn(points: np.ndarray, sites: list[tuple], reach: float, most: int) -> list[tuple]:
+    """The sites that a comparison of every point with every site chooses, with their new points."""
+    lat, long = np.radians(points).T
+    found, left = [], np.ones(len(points), bool)
+    near = {}
+    for site, site_lat, site_long in sites:
+        a, b = math.radians(site_lat), math.radians(site_long)
+        chord = np.sin((lat - a) / 2) ** 2 + np.cos(lat) * math.cos(a) * np.sin((long - b) / 2) ** 2
+        near[site] = 2 * 6371 * np.arcsin(np.minimum(1, np.sqrt(chord))) <= reach
+    while left.any() and len(found) < most:
+        new, site = max(((near[site] & left).sum(), -site) for site in near)
+        if not new:
+            break
+        found.append((-site, int(new)))
+        left &= ~near[-site]
+    return found
+
+
+@pytest.mark.parametrize("lat, long", [(48.8, 2.3), (0, 180), (89.9, 0)])
+def test_sites_equal_brute_force(spark, lat, long):
+    rng = np.random.default_rng(2)
+    at = np.round(rng.normal(0, 0.4, (600, 2)), 2) * [1, 1 / max(math.cos(math.radians(lat)), 0.01)] + [lat, long]
+    at = np.column_stack([np.clip(at[:, 0], -90, 90), (at[:, 1] + 180) % 360 - 180])
+    sites = [(i, float(y), float(x)) for i, (y, x) in enumerate(at[::9] + 0.01)]
+    points = spark.createDataFrame(at.tolist(), "lat double, long double")
+    table = spark.createDataFrame(sites, "site int, lat double, long double")
+    assert choose_sites(points, table, 20, 8) == chosen_in_turn(at, sites, 20, 8)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_emergency_posts_equal_brute_force(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    at = duckdb_frame(f"""SELECT lat, long FROM (SELECT Num_Acc, {sql_double('lat')} AS lat, {sql_double('long')} AS long
+        FROM caracteristiques) WHERE lat <> 0 AND long <> 0 AND abs(lat) <= 90 AND abs(long) <= 180
+        AND Num_Acc IN (SELECT Num_Acc FROM usagers WHERE {sql_int('grav')} IN (2, 3))""", data_dir).to_numpy()
+    cells = sorted({(math.floor(y * 10), math.floor(x * 10)) for y, x in at})
+    want = chosen_in_turn(at, [(i, (y + 0.5) / 10, (x + 0.5) / 10) for i, (y, x) in enumerate(cells)], 20, 50)
+    got = places.place_emergency_posts(spark, data_dir).orderBy("post").collect()
+    assert [(row.cell_lat, row.cell_long, row.new_accidents) for row in got] == [(*cells[i], new) for i, new in want]
+    assert got[-1].reached_share == sum(new for _, new in want) / len(at)
+
+
 def test_empty_tables(spark):
     assert density_clusters(spark.createDataFrame([], "id string, lat double, long double")).count() == 0
+    nowhere = spark.createDataFrame([], "site int, lat double, long double")
+    assert choose_sites(nowhere.drop("site"), nowhere, 20, 5) == []
     assert similar_name_groups(spark.createDataFrame([], "area string, name string, weight long")).count() == 0
 
 
