@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.merge import join_tables
+
 # HyperLogLog precision: 2^14 registers, a relative standard error near 0.8%.
 HLL_LG_CONFIG_K = 14
 
@@ -25,7 +27,7 @@ def approx_distinct_persons_by_department(accidents: DataFrame, persons: DataFra
     """
     per_accident = persons.groupBy("Num_Acc").agg(
         F.hll_sketch_agg(F.col("id_usager"), lg_config_k).alias("sk"))
-    joined = accidents.select("Num_Acc", "dep").join(per_accident, "Num_Acc", "inner")
+    joined = join_tables(accidents.select("Num_Acc", "dep"), per_accident)
     return (joined.groupBy("dep")
             .agg(F.hll_union_agg(F.col("sk")).alias("sk"))
             .select("dep", F.hll_sketch_estimate(F.col("sk")).alias("persons")))

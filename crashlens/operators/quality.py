@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.codes import ACCIDENT_INT_COLUMNS, LOCATION_INT_COLUMNS
 from crashlens.functions.parsing import is_blank, lenient_int
+from crashlens.operators.merge import join_tables
 from crashlens.sources.schemas import CHILD_TABLES, RAW_TABLES
 
 # Integer-typed code columns of each raw table, in report order.
@@ -78,7 +79,7 @@ def orphan_child_rows(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table in CHILD_TABLES:
         per_key = rows_per_accident(tables[table])
-        joined = per_key.join(known, "Num_Acc", "left")
+        joined = join_tables(per_key, known, how="left")
         orphan = F.col("_known").isNull()
         parts.append(joined.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
@@ -106,7 +107,7 @@ def duplicate_child_rows(tables: dict[str, DataFrame]) -> DataFrame:
 def location_multiplicity(accidents: DataFrame, locations: DataFrame) -> DataFrame:
     """Accidents by their number of location rows, and the merged rows each group gives."""
     per_key = rows_per_accident(locations, "n_loc")
-    joined = accidents.select("Num_Acc").join(per_key, "Num_Acc", "left")
+    joined = join_tables(accidents.select("Num_Acc"), per_key, how="left")
     n = F.coalesce(F.col("n_loc"), F.lit(0)).cast("long")
     return (joined.groupBy(n.alias("n_locations"))
             .agg(F.count(F.lit(1)).alias("accidents"))
@@ -124,9 +125,9 @@ def merge_coverage(tables: dict[str, DataFrame]) -> DataFrame:
     without building the merged rows.
     """
     acc = tables["caracteristiques"].select("Num_Acc")
-    joined = (acc.join(rows_per_accident(tables["usagers"], "n_per"), "Num_Acc", "left")
-              .join(rows_per_accident(tables["lieux"], "n_loc"), "Num_Acc", "left")
-              .join(rows_per_accident(tables["vehicules"], "n_veh"), "Num_Acc", "left"))
+    joined = acc
+    for table, name in (("usagers", "n_per"), ("lieux", "n_loc"), ("vehicules", "n_veh")):
+        joined = join_tables(joined, rows_per_accident(tables[table], name), how="left")
     kept = F.col("n_per").isNotNull()
     rows = F.when(kept, F.greatest(F.coalesce(F.col("n_loc"), F.lit(0)), F.lit(1))).otherwise(0)
     return joined.agg(

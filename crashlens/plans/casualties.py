@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.codes import GRAV_HOSPITALISED, GRAV_KILLED, GRAV_LIGHT
 from crashlens.functions.parsing import calendar_date_sql, lenient_int
 from crashlens.operators.cleaning import clean_code_columns, clean_coordinates
+from crashlens.operators.merge import join_tables
 from crashlens.plans import inputs
 from crashlens.plans.sqlparts import sql_double, sql_int
 from crashlens.session import scratch_path
@@ -36,7 +37,7 @@ def monthly_casualty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "an BETWEEN 1000 AND 9999 AND mois BETWEEN 1 AND 12").selectExpr(
         "Num_Acc", "make_date(an, mois, 1) AS month")
     counts = ["killed", "hospitalised", "lightly_injured"]
-    months = dated.join(count_persons(tables["usagers"], "Num_Acc"), "Num_Acc", "left").groupBy("month").agg(
+    months = join_tables(dated, count_persons(tables["usagers"], "Num_Acc"), how="left").groupBy("month").agg(
         F.count("*").alias("accidents"), *[F.sum(name).alias(name) for name in counts])
     calendar = dated.agg(F.min("month").alias("a"), F.max("month").alias("b")).where("a IS NOT NULL").select(
         F.explode(F.expr("sequence(a, b, INTERVAL 1 MONTH)")).alias("month"))
@@ -52,8 +53,9 @@ def casualty_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = inputs.raw(spark, data_dir)
     severe = tables["usagers"].where(lenient_int("grav").isin(GRAV_KILLED, GRAV_HOSPITALISED)).select(
         "Num_Acc", F.lit(1).alias("severe")).distinct()
-    cells = clean_coordinates(tables["caracteristiques"]).where(
-        "lat != 0 AND long != 0 AND abs(lat) <= 90 AND abs(long) <= 180").join(severe, "Num_Acc", "left").groupBy(
+    placed = clean_coordinates(tables["caracteristiques"]).where(
+        "lat != 0 AND long != 0 AND abs(lat) <= 90 AND abs(long) <= 180")
+    cells = join_tables(placed, severe, how="left").groupBy(
         F.expr("int(floor(lat * 10))").alias("cell_lat"), F.expr("int(floor(long * 10))").alias("cell_long")).agg(
         F.count("*").alias("accidents"), F.count("severe").alias("severe_accidents"))
     around = [F.struct((F.col("cell_lat") + i).alias("cell_lat"), (F.col("cell_long") + j).alias("cell_long"))
@@ -74,15 +76,15 @@ def casualties_by_vehicle_pair(spark: SparkSession, data_dir: str) -> DataFrame:
         "Num_Acc", F.struct("id_vehicule", F.expr(
             "CASE WHEN catv = 7 THEN 'vl' WHEN catv BETWEEN 13 AND 17 THEN 'pl' WHEN catv BETWEEN 30 AND 34 "
             "THEN '2rm' WHEN catv = 1 THEN 'velo' ELSE 'autre' END").alias("class")).alias("v"))
-    pairs = vehicles.groupBy("Num_Acc").agg(
-        F.count("*").alias("n"), F.min("v").alias("a"), F.max("v").alias("b")).where("n = 2").join(
-        tables["caracteristiques"].select("Num_Acc"), "Num_Acc", "left_semi")
+    pairs = join_tables(vehicles.groupBy("Num_Acc").agg(
+        F.count("*").alias("n"), F.min("v").alias("a"), F.max("v").alias("b")).where("n = 2"),
+        tables["caracteristiques"].select("Num_Acc"), how="left_semi")
     own = pairs.select("Num_Acc", F.explode(F.expr(
         "array(struct(a AS own, b.class AS other), struct(b AS own, a.class AS other))")).alias("p")).select(
         "Num_Acc", F.col("p.own.id_vehicule").alias("id_vehicule"), F.col("p.own.class").alias("own_class"),
         F.col("p.other").alias("other_class"))
     occupants = count_persons(tables["usagers"].where(~lenient_int("catu").eqNullSafe(3)), "Num_Acc", "id_vehicule")
-    return own.join(occupants, ["Num_Acc", "id_vehicule"], "left").fillna(0).groupBy("own_class", "other_class").agg(
+    return join_tables(own, occupants, ["Num_Acc", "id_vehicule"], "left").fillna(0).groupBy("own_class", "other_class").agg(
         F.count("*").alias("vehicles"), F.sum("persons").alias("occupants"), F.sum("killed").alias("killed"),
         F.sum("hospitalised").alias("hospitalised")).withColumn(
         "severe_share", F.try_divide(F.col("killed") + F.col("hospitalised"), F.col("occupants")))
@@ -107,9 +109,9 @@ def write_accident_table(tables: dict[str, DataFrame], out_dir: str) -> str:
                 tables["vehicules"].dropDuplicates(["id_vehicule"]).groupBy("Num_Acc").agg(F.count("*").alias("vehicles")),
                 count_persons(tables["usagers"], "Num_Acc")]
     counts = ["locations", "vehicles", "persons", *INJURIES]
-    table = reduce(lambda left, right: left.join(right, "Num_Acc", "left"), children, dated_accidents(raw)).fillna(0, counts)
+    table = reduce(lambda left, right: join_tables(left, right, how="left"), children, dated_accidents(raw)).fillna(0, counts)
     table.select("Num_Acc", "accident_date", "dep", *counts).write.mode("overwrite").parquet(f"{out_dir}/accidents")
-    unknown = [tables[name].join(raw.select("Num_Acc"), "Num_Acc", "left_anti").select(
+    unknown = [join_tables(tables[name], raw.select("Num_Acc"), how="left_anti").select(
         F.lit(name).alias("source_table"), "Num_Acc", F.to_json(F.struct("*")).alias("row"))
         for name in ("lieux", "vehicules", "usagers")]
     reduce(DataFrame.union, unknown).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

@@ -11,6 +11,7 @@ from crashlens.functions.codes import GRAV_HOSPITALISED, GRAV_KILLED, VEHICLE_CL
 from crashlens.functions.parsing import lenient_int
 from crashlens.operators import inference
 from crashlens.operators.cleaning import clean_accidents, clean_code_columns, derive_calendar
+from crashlens.operators.merge import join_tables
 from crashlens.operators.quality import INT_CODE_COLUMNS
 from crashlens.plans import inputs
 from crashlens.plans.alerts import severe_accidents
@@ -21,7 +22,7 @@ from crashlens.plans.sqlparts import MERGED_CTES, sql_int
 def condition_pair_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which two conditions together go with severe accidents, allowing for open road or built-up area."""
     tables = inputs.raw(spark, data_dir)
-    rows = clean_accidents(tables["caracteristiques"]).join(severe_accidents(tables["usagers"]), "Num_Acc")
+    rows = join_tables(clean_accidents(tables["caracteristiques"]), severe_accidents(tables["usagers"]))
     return inference.pair_odds(rows.withColumnRenamed("label", "severe"), ["lum", "atm", "tranche_horaire", "weekend"], "agg")
 
 
@@ -31,9 +32,10 @@ def vehicle_type_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     present = tables["vehicules"].select("Num_Acc", lenient_int("catv").alias("catv")).groupBy("Num_Acc").agg(*[
         F.max(F.coalesce(in_class(F.col("catv"), name), F.lit(False)).cast("int")).alias(name) for name in VEHICLE_CLASSES])
     typed = derive_calendar(clean_code_columns(tables["caracteristiques"], ("an", "mois", "jour", "lum", "agg")))
-    rows = typed.selectExpr("Num_Acc", "int(coalesce(agg = 1, false)) AS open_road",
-                            "int(coalesce(lum BETWEEN 3 AND 5, false)) AS night", "weekend").join(
-        severe_accidents(tables["usagers"]), "Num_Acc").join(present, "Num_Acc", "left").fillna(0, list(VEHICLE_CLASSES))
+    labelled = join_tables(typed.selectExpr(
+        "Num_Acc", "int(coalesce(agg = 1, false)) AS open_road",
+        "int(coalesce(lum BETWEEN 3 AND 5, false)) AS night", "weekend"), severe_accidents(tables["usagers"]))
+    rows = join_tables(labelled, present, how="left").fillna(0, list(VEHICLE_CLASSES))
     terms = [*VEHICLE_CLASSES, "open_road", "night", "weekend"]
     return spark.createDataFrame(inference.odds_of_inputs(rows, terms, "label"),
                                  "term string, accidents long, odds_ratio double, low double, high double")
@@ -42,7 +44,7 @@ def vehicle_type_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_casualty_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's share of killed or hospitalised persons, with a 95% interval over its accidents."""
     tables = inputs.raw(spark, data_dir)
-    clusters = dated_accidents(tables["caracteristiques"]).join(count_persons(tables["usagers"], "Num_Acc"), "Num_Acc").select(
+    clusters = join_tables(dated_accidents(tables["caracteristiques"]), count_persons(tables["usagers"], "Num_Acc")).select(
         F.col("dep").alias("group"), F.col("persons").alias("members"), F.expr("killed + hospitalised AS cases"))
     return inference.share_intervals(clusters).select(
         F.col("group").alias("dep"), F.col("clusters").alias("accidents"), F.col("members").alias("persons"),
