@@ -23,6 +23,8 @@ from crashlens.operators.rollups import (
     vehicle_rollup,
 )
 
+ROWS_PER_TASK = 500_000
+
 
 def join_tables(left: DataFrame, right: DataFrame, on: str | list[str] = "Num_Acc",
                 how: str = "inner") -> DataFrame:
@@ -34,6 +36,11 @@ def join_tables(left: DataFrame, right: DataFrame, on: str | list[str] = "Num_Ac
     return left.join(right.hint("merge"), on, how)
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to deal rows out to so that each gets about `ROWS_PER_TASK`, however many there are."""
+    return rows.count() // ROWS_PER_TASK + 1
+
+
 def join_locations(accidents: DataFrame, locations: DataFrame) -> DataFrame:
     """Attach each accident's locations: one row per location, NULLs when there is none.
 

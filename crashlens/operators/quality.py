@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions.codes import ACCIDENT_INT_COLUMNS, LOCATION_INT_COLUMNS
 from crashlens.functions.parsing import is_blank, lenient_int
-from crashlens.operators.merge import join_tables
+from crashlens.operators.merge import join_tables, task_count
 from crashlens.sources.schemas import CHILD_TABLES, RAW_TABLES
 
 # Integer-typed code columns of each raw table, in report order.
@@ -90,8 +90,13 @@ def orphan_child_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, distinct rows (all columns equal, NULL equal to NULL) and repeated copies."""
-    per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
+    """Rows, distinct rows (all columns equal, NULL equal to NULL) and repeated copies.
+
+    Rows are dealt out before they are counted: nearly all are different, so counting
+    them where they are read would hold most of what a task reads in memory.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    per_row = df.repartition(task_count(df), *columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
     return per_row.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from crashlens.operators import merge
+from crashlens.operators.quality import duplicate_rows
 from crashlens.plans import quality
 from tests.oracle import assert_same
 
@@ -43,3 +45,11 @@ def test_merged_table_profile_counts_nulls(spark, mid_dir):
     assert all(r["rows"] == n for r in prof.values())
     assert prof["catr"]["nulls"] == merged.filter("catr IS NULL").count()
     assert prof["lum"]["nulls"] == 0
+
+
+def test_repeated_rows_are_counted_in_tasks_of_one_size(spark, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 10)
+    counted = duplicate_rows(spark.range(45).selectExpr("string(id % 40) AS a", "nullif(id % 2, 0) AS b"), "t")
+    assert counted.first()[1:] == (45, 40, 5)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index(", 5), REPARTITION_BY_NUM"):]  # nothing is grouped before it is dealt out
