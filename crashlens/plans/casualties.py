@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crashlens.functions.codes import GRAV_HOSPITALISED, GRAV_KILLED, GRAV_LIGHT
 from crashlens.functions.parsing import calendar_date_sql, lenient_int
 from crashlens.operators.cleaning import clean_code_columns, clean_coordinates
-from crashlens.operators.merge import join_tables
+from crashlens.operators.merge import join_tables, task_count
 from crashlens.plans import inputs
 from crashlens.plans.sqlparts import sql_double, sql_int
 from crashlens.session import scratch_path
@@ -98,6 +98,13 @@ def dated_accidents(accidents: DataFrame, *more: str) -> DataFrame:
         F.when(dep.rlike("^[0-9]$"), F.concat(F.lit("0"), dep)).when(dep != "", dep).alias("dep"), *more)
 
 
+def of_unknown_accidents(rows: DataFrame, accidents: DataFrame) -> DataFrame:
+    """Whole rows without an accident, found in tasks whose size does not follow the table's."""
+    tasks = task_count(rows)
+    return join_tables(rows.repartition(tasks, "Num_Acc"), accidents.select("Num_Acc").repartition(tasks, "Num_Acc"),
+                       how="left_anti")
+
+
 def write_accident_table(tables: dict[str, DataFrame], out_dir: str) -> str:
     """Write one corrected row per accident to `<out_dir>/accidents`, replacing the earlier table.
 
@@ -111,7 +118,7 @@ def write_accident_table(tables: dict[str, DataFrame], out_dir: str) -> str:
     counts = ["locations", "vehicles", "persons", *INJURIES]
     table = reduce(lambda left, right: join_tables(left, right, how="left"), children, dated_accidents(raw)).fillna(0, counts)
     table.select("Num_Acc", "accident_date", "dep", *counts).write.mode("overwrite").parquet(f"{out_dir}/accidents")
-    unknown = [join_tables(tables[name], raw.select("Num_Acc"), how="left_anti").select(
+    unknown = [of_unknown_accidents(tables[name], raw).select(
         F.lit(name).alias("source_table"), "Num_Acc", F.to_json(F.struct("*")).alias("row"))
         for name in ("lieux", "vehicules", "usagers")]
     reduce(DataFrame.union, unknown).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from crashlens.operators import merge
 from crashlens.plans import casualties, inputs
 from tests.oracle import assert_same
 
@@ -23,3 +24,11 @@ def test_rows_of_unknown_accidents_are_set_aside(spark, odd_dir, scratch):
     for name in ("lieux", "vehicules", "usagers"):
         want = tables[name].join(tables["caracteristiques"], "Num_Acc", "left_anti").count()
         assert aside.where(aside.source_table == name).count() == want > 0
+
+
+def test_rows_of_unknown_accidents_are_found_in_tasks_of_one_size(spark, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 10)
+    rows = spark.range(45).selectExpr("string(id) AS Num_Acc", "id")
+    unknown = casualties.of_unknown_accidents(rows, rows.where("id < 40"))
+    assert sorted(row.id for row in unknown.collect()) == [40, 41, 42, 43, 44]
+    assert unknown._jdf.queryExecution().executedPlan().toString().count(", 5), REPARTITION_BY_NUM") == 2
