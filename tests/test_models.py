@@ -7,7 +7,7 @@ import os
 import random
 
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from crashlens.operators import features as feat
@@ -178,3 +178,12 @@ def test_exports_come_back_unchanged(spark, request, folder):
                          (batch.viz_extract_export(spark, data_dir), feat.viz_extract(merged))):
         source = source.select(back.columns)
         assert back.exceptAll(source).count() == 0 == source.exceptAll(back).count()
+
+
+def test_forest_does_not_depend_on_the_order_of_its_rows(spark):
+    slots = F.transform(F.sequence(F.lit(0), F.lit(29)), lambda i: F.pmod(F.xxhash64("id", i), F.lit(5)).cast("double"))
+    rows = spark.range(300).select(  # made up for the test
+        "id", array_to_vector(slots).alias("features"), (F.col("id") % 3 == 0).cast("int").alias("label")).repartition(1)
+    rising, falling = (models.train("RandomForest", rows.sortWithinPartitions(order)).toDebugString.split("\n", 1)[1]
+                       for order in (F.asc("id"), F.desc("id")))  # without the first line, which names the model
+    assert rising == falling
