@@ -6,8 +6,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from crashlens.operators.clusters import density_clusters
+from crashlens.operators.clusters import Grid, dense_links, density_clusters
 from crashlens.operators.components import connected_components
 from crashlens.operators.coverage import choose_sites
 from crashlens.operators.similar_names import similar_name_groups
@@ -56,6 +57,17 @@ def test_clusters_equal_brute_force(spark, lat, long, spread):
     assert set(map(tuple, density_clusters(table).collect())) == clustered(points, 1.0, 3)
 
 
+def test_a_chain_of_full_cells_is_linked_to_its_smallest_name(spark):
+    grid = Grid(1.0)
+    table = spark.createDataFrame([(i, 0.001, i * grid.height / 3 + 0.0001) for i in range(60)], "id int, lat double, long double")
+    placed = grid.place(table)
+    cells = placed.groupBy("cell").agg(F.min("id").alias("name"), F.count("*").alias("places")).where("places >= 3")
+    links = dense_links(grid, placed.join(cells, "cell"), cells, 1.0).collect()
+    smallest = cells.agg(F.min("name")).first()[0]
+    assert len(links) == cells.count() - 1 > 10
+    assert {link.b for link in links} == {smallest}
+
+
 def chosen_in_turn(points: np.ndarray, sites: list[tuple], reach: float, most: int) -> list[tuple]:
     """The sites that a comparison of every point with every site chooses, with their new points."""
     lat, long = np.radians(points).T
